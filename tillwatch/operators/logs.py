@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwatch.functions.fence import computed_once
 from tillwatch.functions.ticks import trailing_counts
 
 # Container names the collector keeps (unanchored, case-sensitive substring match).
@@ -80,9 +81,13 @@ def relabel(raw: DataFrame) -> DataFrame:
     )
 
 
-def docker_json_columns(raw: Column, arrived_at: Column) -> dict[str, Column]:
-    """line, stream, ts and parsed from a Docker JSON envelope; unparsable lines keep raw text."""
-    env = F.from_json(raw, _ENVELOPE)
+def envelope(raw: Column) -> Column:
+    """The Docker JSON envelope as a struct of strings (null when the text is not JSON)."""
+    return F.from_json(raw, _ENVELOPE)
+
+
+def docker_json_columns(env: Column, raw: Column, arrived_at: Column) -> dict[str, Column]:
+    """line, stream, ts and parsed from a parsed envelope; unparsable lines keep the raw text."""
     ok_time = env["time"].rlike(_RFC3339)
     parsed_ts = F.when(ok_time, F.regexp_replace(env["time"], "[Tt ]", "T").try_cast(T.TimestampType()))
     parsed = env.isNotNull() & env["log"].isNotNull() & env["stream"].isNotNull() & parsed_ts.isNotNull()
@@ -96,9 +101,15 @@ def docker_json_columns(raw: Column, arrived_at: Column) -> dict[str, Column]:
     }
 
 
+def with_envelope(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus raw, arrived_at and the parsed envelope ``_env``, parsed once per row."""
+    return computed_once(df, [*keep, "raw", "arrived_at"], {"_env": envelope(F.col("raw"))})
+
+
 def parse_docker_json(raw: DataFrame) -> DataFrame:
-    cols = docker_json_columns(F.col("raw"), F.col("arrived_at"))
-    return raw.select("seq", *[c.alias(n) for n, c in cols.items()])
+    env = with_envelope(raw, ["seq"])
+    cols = docker_json_columns(F.col("_env"), F.col("raw"), F.col("arrived_at"))
+    return env.select("seq", *[c.alias(n) for n, c in cols.items()])
 
 
 def level_of(line: Column) -> Column:
@@ -125,13 +136,13 @@ def collect_lines(raw: DataFrame, max_age: dt.timedelta = MAX_AGE) -> DataFrame:
     One row-local projection; callers filter on ``drop_reason`` and count it.
     """
     labels = relabel_columns(F.col("container_name"))
-    unwrapped = docker_json_columns(F.col("raw"), F.col("arrived_at"))
-    stage = raw.where(kept_container(F.col("container_name"))).select(
-        "seq", "arrived_at",
-        *[c.alias(n) for n, c in labels.items()],
-        "compose_project", "compose_service",
-        *[c.alias(n) for n, c in unwrapped.items() if n != "parsed"],
-    )
+    kept = raw.where(kept_container(F.col("container_name"))).select(
+        "seq", "arrived_at", "raw", *[c.alias(n) for n, c in labels.items()], "compose_project", "compose_service")
+    keep = ["seq", *labels, "compose_project", "compose_service"]
+    env = with_envelope(kept, keep)
+    unwrapped = docker_json_columns(F.col("_env"), F.col("raw"), F.col("arrived_at"))
+    del unwrapped["parsed"]
+    stage = computed_once(env, [*keep, "arrived_at"], unwrapped)
     stage = stage.withColumn("level", level_of(F.col("line")))
     reason = (F.when(is_debug(F.col("level")), F.lit(DROP_REASON_DEBUG))
               .when(is_stale(F.col("ts"), F.col("arrived_at"), max_age), F.lit(DROP_REASON_OLD)))

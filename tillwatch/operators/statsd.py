@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwatch.functions.fence import computed_once
 from tillwatch.functions.scan import running_state
 from tillwatch.functions.ticks import US, micros
 
@@ -98,12 +99,6 @@ def parse_columns(groups: Column) -> dict[str, Column]:
     }
 
 
-def computed_once(df: DataFrame, keep: Sequence[str], cols: dict[str, Column]) -> DataFrame:
-    """Add ``cols`` through a one-row generator, so later filters and projections read the
-    computed values instead of Catalyst inlining (and re-evaluating) their expressions."""
-    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per line with name, value, type and rate, or ``malformed``."""
     split = lines.select("seq", "exporter", "ts", _groups(F.col("line"), LINE_PATTERN, 4).alias("_g"))

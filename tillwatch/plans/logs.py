@@ -72,7 +72,9 @@ def debug_drop_count(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_old_logs(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "raw_logs")
-    parsed = raw.select("seq", "arrived_at", L.docker_json_columns(F.col("raw"), F.col("arrived_at"))["ts"].alias("ts"))
+    env = L.with_envelope(raw, ["seq"])
+    ts = L.docker_json_columns(F.col("_env"), F.col("raw"), F.col("arrived_at"))["ts"]
+    parsed = env.select("seq", "arrived_at", ts.alias("ts"))
     return parsed.where(~L.is_stale(F.col("ts"), F.col("arrived_at"))).select("seq", "ts", "arrived_at")
 
 
