@@ -62,7 +62,6 @@ def conform_arrivals(batch: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIM
     """
     q, p, a, ts = _trimmed("quantity"), _trimmed("unit_price"), _trimmed("total_amount"), F.col("timestamp")
     ts_t = F.trim(ts)
-    ts_t = F.when(ts_t == "", F.lit(None)).otherwise(ts_t)
     parsed = {
         "quantity": (q, _to_quantity(q)),
         "unit_price": (p, _to_money(p)),
