@@ -48,18 +48,16 @@ def _inputs(spark, root, inputs):
     return inputs if inputs is not None else rule_inputs(spark, root)
 
 
-def alert_dag_failed(spark: SparkSession, root: str, inputs=None) -> DataFrame:
-    grid, changes = _inputs(spark, root, inputs)
+def dag_failed_breaches(grid: DataFrame, changes: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     ch = changes.where(F.col("metric") == "airflow_dagrun_duration_failed_count")
-    inc = S.with_target_labels(S.counter_increase(ch, grid, 300, M.EVAL_STEP_S, M.EVAL_START, M.EVAL_END))
+    inc = S.with_target_labels(S.counter_increase(ch, grid, 300, M.EVAL_STEP_S, start, end))
     return A.breaches(inc, "AirflowDagFailed", (F.col("increase") > 0) & A.not_nan(F.col("increase")),
                       F.col("increase"), F.col("labels")["dag_id"])
 
 
-def alert_slo_violated(spark: SparkSession, root: str, inputs=None) -> DataFrame:
-    grid, changes = _inputs(spark, root, inputs)
+def slo_breaches(grid: DataFrame, changes: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     ch = changes.where(F.col("metric").isin("airflow_dagrun_duration_success_sum", "airflow_dagrun_duration_success_count"))
-    v = S.with_target_labels(S.latest_at_ticks(ch, grid, M.LOOKBACK_S, M.EVAL_STEP_S, M.EVAL_START, M.EVAL_END))
+    v = S.with_target_labels(S.latest_at_ticks(ch, grid, M.LOOKBACK_S, M.EVAL_STEP_S, start, end))
     pairs = A.matched_pairs(v.where(F.col("metric") == "airflow_dagrun_duration_success_sum"),
                             v.where(F.col("metric") == "airflow_dagrun_duration_success_count"), "s", "c")
     mean = F.when(F.col("c") != 0, F.col("s") / F.col("c")).when(F.col("s") > 0, F.lit(float("inf"))) \
@@ -68,11 +66,23 @@ def alert_slo_violated(spark: SparkSession, root: str, inputs=None) -> DataFrame
                       F.col("labels")["dag_id"])
 
 
-def target_up_at_ticks(spark: SparkSession, root: str, job: str = S.STATSD_JOB) -> DataFrame:
-    """Per instance and 30 s tick: ``up`` of its latest scrape within the lookback; no row when none."""
-    up = S.target_up(read_table(spark, root, "scrapes")).where(F.col("job") == job)
+def failure_rate_breaches(grid: DataFrame, changes: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    ch = changes.where(F.col("metric").isin("airflow_ti_failures", "airflow_ti_successes"))
+    r = S.with_target_labels(S.counter_rate(ch, grid, 900, M.EVAL_STEP_S, start, end))
+    pairs = A.matched_pairs(r.where(F.col("metric") == "airflow_ti_failures").withColumnRenamed("rate", "value"),
+                            r.where(F.col("metric") == "airflow_ti_successes").withColumnRenamed("rate", "value"),
+                            "f", "s")
+    total = F.col("f") + F.col("s")
+    ratio = F.when(total != 0, F.col("f") / total)
+    cond = F.coalesce((ratio > FAILURE_RATIO) & A.not_nan(ratio), F.lit(False))
+    return A.breaches(pairs, "HighDagTaskFailureRate", cond, ratio).drop("dag_id")
+
+
+def up_at_ticks(up: DataFrame, start: dt.datetime, end: dt.datetime, job: str = S.STATSD_JOB) -> DataFrame:
+    """Per instance and tick: ``up`` of its latest scrape within the lookback; no row when none."""
+    up = up.where(F.col("job") == job)
     step_us, back_us = M.EVAL_STEP_S * US, M.LOOKBACK_S * US
-    lo, hi = to_micros(M.EVAL_START), to_micros(M.EVAL_END)
+    lo, hi = to_micros(start), to_micros(end)
     inst = up.select("instance").distinct()
     ticks = inst.select("instance", F.explode(F.sequence(F.lit(lo), F.lit(hi), F.lit(step_us))).alias("_us"))
     rows = up.select("instance", micros(F.col("ts")).alias("_us"), F.lit(0).alias("_o"),
@@ -85,33 +95,48 @@ def target_up_at_ticks(spark: SparkSession, root: str, job: str = S.STATSD_JOB)
                       F.col("_last.up").alias("up"))
 
 
-def alert_exporter_down(spark: SparkSession, root: str) -> DataFrame:
-    v = target_up_at_ticks(spark, root)
+def exporter_down_breaches(up: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    v = up_at_ticks(up, start, end)
     return v.where(F.col("up") == 0).select(F.lit("AirflowSchedulerDown").alias("alertname"), "instance", "tick",
                                              F.lit(0.0).alias("value"))
 
 
+def rule_breaches(grid: DataFrame, changes: DataFrame, up: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Breaches of all four rules at the ticks in [start, end], as (alertname, instance, dag_id, tick, value)."""
+    cols = A.BREACH_COLUMNS
+    no_dag = F.lit(None).cast("string")
+    return (dag_failed_breaches(grid, changes, start, end).select(*cols)
+            .unionByName(slo_breaches(grid, changes, start, end).select(*cols))
+            .unionByName(exporter_down_breaches(up, start, end).withColumn("dag_id", no_dag).select(*cols))
+            .unionByName(failure_rate_breaches(grid, changes, start, end).withColumn("dag_id", no_dag).select(*cols)))
+
+
+def alert_dag_failed(spark: SparkSession, root: str, inputs=None) -> DataFrame:
+    grid, changes = _inputs(spark, root, inputs)
+    return dag_failed_breaches(grid, changes, M.EVAL_START, M.EVAL_END)
+
+
+def alert_slo_violated(spark: SparkSession, root: str, inputs=None) -> DataFrame:
+    grid, changes = _inputs(spark, root, inputs)
+    return slo_breaches(grid, changes, M.EVAL_START, M.EVAL_END)
+
+
+def target_up_at_ticks(spark: SparkSession, root: str, job: str = S.STATSD_JOB) -> DataFrame:
+    return up_at_ticks(S.target_up(read_table(spark, root, "scrapes")), M.EVAL_START, M.EVAL_END, job)
+
+
+def alert_exporter_down(spark: SparkSession, root: str) -> DataFrame:
+    return exporter_down_breaches(S.target_up(read_table(spark, root, "scrapes")), M.EVAL_START, M.EVAL_END)
+
+
 def alert_task_failure_rate(spark: SparkSession, root: str, inputs=None) -> DataFrame:
     grid, changes = _inputs(spark, root, inputs)
-    ch = changes.where(F.col("metric").isin("airflow_ti_failures", "airflow_ti_successes"))
-    r = S.with_target_labels(S.counter_rate(ch, grid, 900, M.EVAL_STEP_S, M.EVAL_START, M.EVAL_END))
-    pairs = A.matched_pairs(r.where(F.col("metric") == "airflow_ti_failures").withColumnRenamed("rate", "value"),
-                            r.where(F.col("metric") == "airflow_ti_successes").withColumnRenamed("rate", "value"),
-                            "f", "s")
-    total = F.col("f") + F.col("s")
-    ratio = F.when(total != 0, F.col("f") / total)
-    cond = F.coalesce((ratio > FAILURE_RATIO) & A.not_nan(ratio), F.lit(False))
-    return A.breaches(pairs, "HighDagTaskFailureRate", cond, ratio).drop("dag_id")
+    return failure_rate_breaches(grid, changes, M.EVAL_START, M.EVAL_END)
 
 
 def all_breaches(spark: SparkSession, root: str) -> DataFrame:
-    cols = A.BREACH_COLUMNS
-    inputs = rule_inputs(spark, root)
-    down = alert_exporter_down(spark, root).withColumn("dag_id", F.lit(None).cast("string")).select(*cols)
-    rate = alert_task_failure_rate(spark, root, inputs).withColumn("dag_id", F.lit(None).cast("string")).select(*cols)
-    return (alert_dag_failed(spark, root, inputs).select(*cols)
-            .unionByName(alert_slo_violated(spark, root, inputs).select(*cols))
-            .unionByName(down).unionByName(rate))
+    grid, changes = rule_inputs(spark, root)
+    return rule_breaches(grid, changes, S.target_up(read_table(spark, root, "scrapes")), M.EVAL_START, M.EVAL_END)
 
 
 def annotated_episodes(spark: SparkSession, root: str, project: str = A.DEFAULT_PROJECT) -> DataFrame:
@@ -162,21 +187,20 @@ def notification_schedule(spark: SparkSession, root: str) -> DataFrame:
     return A.notification_schedule(annotated_episodes(spark, root), M.EVAL_END)
 
 
-def metrics_to_outbox(spark: SparkSession, root: str) -> DataFrame:
-    """The alert path end to end: episodes → routes, silences, inhibition → sends → rendered messages.
+def outbox_messages(eps: DataFrame, silences: DataFrame, end: dt.datetime = M.EVAL_END) -> DataFrame:
+    """Messages for every scheduled send, rendered at the send time.
 
-    Messages are rendered at each scheduled send; alerts that a silence or an
-    inhibition mutes for their whole firing span are left out. The outbox id
-    is a hash of group, send time and receiver, so re-delivery is idempotent.
+    Alerts that a silence or an inhibition mutes for their whole firing span are
+    left out. The id is a hash of group, send time and receiver, so re-delivery
+    is idempotent.
     """
-    eps = annotated_episodes(spark, root)
-    silenced = A.apply_silences(eps, read_table(spark, root, "silences"), S.STATSD_JOB).where("silenced")
-    inhibited = A.inhibit_alerts(eps, M.EVAL_END).where("inhibited")
+    silenced = A.apply_silences(eps, silences, S.STATSD_JOB).where("silenced")
+    inhibited = A.inhibit_alerts(eps, end).where("inhibited")
     muted = silenced.select(*A.EPISODE_KEY, "firing_at").unionByName(inhibited.select(*A.EPISODE_KEY, "firing_at"))
     m = muted.distinct().alias("m")
     cond = [F.col(f"e.{c}").eqNullSafe(F.col(f"m.{c}")) for c in A.EPISODE_KEY + ["firing_at"]]
     live = eps.alias("e").join(m, cond, "left_anti")
-    sends = A.notification_schedule(live, M.EVAL_END)
+    sends = A.notification_schedule(live, end)
     instants = sends.select("alertname", "severity", F.col("sent_at").alias("at"), "reason")
     msgs = A.render_at(live, instants.drop("reason"))
     out = msgs.join(instants, ["alertname", "severity", "at"])
@@ -185,6 +209,11 @@ def metrics_to_outbox(spark: SparkSession, root: str) -> DataFrame:
                       "status", "title", "text", "color", "actions", "reason")
 
 
+def metrics_to_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """The alert path end to end: episodes → routes, silences, inhibition → sends → rendered messages."""
+    return outbox_messages(annotated_episodes(spark, root), read_table(spark, root, "silences"))
+
+
 def write_outbox(messages: DataFrame, path: str) -> None:
     """Append messages to the outbox table, skipping ids it already holds."""
     spark = messages.sparkSession
