@@ -14,7 +14,7 @@ from tillwatch.plans import quality, retail as retail_jobs
 from tillwatch.plans.reference_sql import STATEMENTS, statement
 from tillwatch.sources.schemas import POS_TRANSACTIONS
 
-from conftest import assert_same_rows, duck
+from duck_compare import assert_same_rows, duck
 
 CHECKED = [
     ("stage_pos_transactions", retail_jobs.stage_pos_transactions),
