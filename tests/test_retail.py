@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.exact import exact_ratio
 from tillwatch.operators import retail
-from tillwatch.plans import quality, retail as retail_jobs
+from tillwatch.plans import alerts, catalog, logs, metrics, quality, source_load, retail as retail_jobs
 from tillwatch.plans.reference_sql import STATEMENTS, statement
 from tillwatch.sources.schemas import POS_TRANSACTIONS
 
@@ -27,6 +27,12 @@ CHECKED = [
     ("find_unexpected_values", quality.find_unexpected_values),
     ("check_positive_measures", quality.check_positive_measures),
     ("check_documented_rules", quality.check_documented_rules),
+    ("backfill_total_amount", source_load.backfill_total_amount),
+    ("target_up", metrics.target_up),
+    ("daily_deadline_misses", alerts.daily_deadline_misses),
+    ("harvest_catalog", catalog.harvest_catalog),
+    ("catalog_changes", catalog.catalog_changes),
+    ("relabel_containers", logs.relabel_containers),
 ]
 
 
@@ -35,6 +41,11 @@ def test_matches_reference_sql(spark, sf001, name, job):
     assert_same_rows(job(spark, sf001), duck(sf001), statement(STATEMENTS[name]))
 
 
+@pytest.mark.parametrize("name,job", CHECKED, ids=[c[0] for c in CHECKED])
+def test_matches_reference_sql_on_odd_rows(spark, odd, name, job):
+    assert_same_rows(job(spark, odd), duck(odd), statement(STATEMENTS[name]))
+
+
 def _pos(spark, rows):
     return spark.createDataFrame(rows, POS_TRANSACTIONS)
 

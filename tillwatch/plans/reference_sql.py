@@ -21,6 +21,12 @@ STATEMENTS: dict[str, str] = {
     "check_positive_measures": "non_positive_measures.sql",
     "check_documented_rules": "documented_rule_failures.sql",
     "reconcile_mart_totals": "daily_mart_reconciliation.sql",
+    "target_up": "scrape_target_health.sql",
+    "daily_deadline_misses": "missed_daily_deadlines.sql",
+    "harvest_catalog": "latest_catalog_scan.sql",
+    "catalog_changes": "catalog_scan_diff.sql",
+    "relabel_containers": "collected_container_labels.sql",
+    "backfill_total_amount": "repaired_amounts.sql",
 }
 
 
