@@ -24,7 +24,9 @@ from tillwatch.functions.scan import compose_states
 from tillwatch.functions.ticks import US, from_micros, micros, to_micros
 
 STATSD_JOB = "airflow-statsd"
-AS_OF_CHUNK_SECONDS = 300
+# Events and scrapes are matched inside (exporter, 30 s) chunks, so even an exporter that
+# sends a large share of all lines is spread over many tasks.
+AS_OF_CHUNK_SECONDS = 30
 
 
 def successful_scrapes(scrapes: DataFrame, job: str = STATSD_JOB) -> DataFrame:

@@ -72,7 +72,8 @@ HISTOGRAM_BOUNDS: dict[str, tuple[str, ...]] = {
 }
 
 SERIES_KEYS = ["exporter", "metric", "labels_key"]
-CHUNK_SECONDS = 60
+# Running series state is computed per (series, 10 s chunk) and stitched with a prefix over chunks.
+CHUNK_SECONDS = 10
 
 
 def _groups(text: Column, pattern: str, n_groups: int) -> Column:

@@ -18,14 +18,23 @@ from pyspark.sql import SparkSession
 _FALLBACK_ROOT: dict[int, str] = {}
 
 
-def build_session(app: str = "tillwatch", master: str | None = None, shuffle_partitions: int = 8) -> SparkSession:
-    """A session configured the way the jobs expect (UTC, adaptive execution, no UI)."""
+def build_session(app: str = "tillwatch", master: str | None = None,
+                  shuffle_partitions: int | None = None) -> SparkSession:
+    """A session configured the way the jobs expect (UTC, adaptive execution, no UI).
+
+    ``shuffle_partitions`` defaults to 8 for a local master and is left to the
+    cluster's setting otherwise; adaptive execution coalesces small partitions
+    and splits skewed join partitions at run time.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions is None and master and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder.config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
