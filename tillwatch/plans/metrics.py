@@ -112,6 +112,40 @@ def counter_rate(spark: SparkSession, root: str) -> DataFrame:
     return rates(spark, root, 900).select("metric", "labels", "tick", "rate")
 
 
+def store_samples(samples: DataFrame, table: str, location: str) -> None:
+    """Append samples to the metric store table, partitioned by UTC day of ts."""
+    spark = samples.sparkSession
+    out = samples.select(*SAMPLE_COLUMNS).withColumn("day", F.to_date("ts"))
+    if spark.catalog.tableExists(table):
+        out.write.mode("append").insertInto(table)
+    else:
+        out.write.partitionBy("day").format("parquet").option("path", location).saveAsTable(table)
+
+
+def apply_retention(spark: SparkSession, table: str, now: dt.datetime = RETENTION_NOW,
+                    keep: dt.timedelta = RETENTION_KEEP) -> None:
+    """Drop day partitions wholly before the cutoff and rewrite the cutoff day without expired rows.
+
+    The partition list is table metadata (one entry per day); the cutoff day is
+    checkpointed before it is overwritten so the rewrite never reads the files
+    it replaces.
+    """
+    cutoff = now - keep
+    cut_day = cutoff.date()
+    days = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    for d in days:
+        if dt.date.fromisoformat(d) < cut_day:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (day = DATE '{d}')")
+    if cut_day.isoformat() in days:
+        keep_rows = spark.table(table).where((F.col("day") == F.lit(cut_day)) & (F.col("ts") >= F.lit(cutoff)))
+        keep_rows = keep_rows.checkpoint(eager=True)
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        if keep_rows.isEmpty():
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (day = DATE '{cut_day.isoformat()}')")
+        else:
+            keep_rows.select(*SAMPLE_COLUMNS, "day").write.mode("overwrite").insertInto(table)
+
+
 def expire_samples(df: DataFrame, now: dt.datetime = RETENTION_NOW, keep: dt.timedelta = RETENTION_KEEP) -> DataFrame:
     return df.where(F.col("ts") >= F.lit(now - keep))
 
