@@ -101,9 +101,14 @@ def parse_columns(groups: Column) -> dict[str, Column]:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per line with name, value, type and rate, or ``malformed``."""
-    split = lines.select("seq", "exporter", "ts", _groups(F.col("line"), LINE_PATTERN, 4).alias("_g"))
-    return computed_once(split, ["seq", "exporter", "ts"], parse_columns(F.col("_g")))
+    """One row per line with name, value, type and rate, or ``malformed``.
+
+    The capture groups are computed once per line (fenced), then the fields are
+    derived from them by a plain projection.
+    """
+    split = computed_once(lines, ["seq", "exporter", "ts"], {"_g": _groups(F.col("line"), LINE_PATTERN, 4)})
+    cols = parse_columns(F.col("_g"))
+    return split.select("seq", "exporter", "ts", *[c.alias(n) for n, c in cols.items()])
 
 
 def _empty_labels() -> Column:
