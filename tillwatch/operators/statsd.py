@@ -248,18 +248,39 @@ def histogram_series(mapped: DataFrame) -> DataFrame:
 def metric_events(mapped: DataFrame, only_metrics: Sequence[str] | None = None) -> DataFrame:
     """All state-changing events: (exporter, metric, labels, labels_key, ts, seq, inc, is_set, kind).
 
-    kind is ``counter`` (counters and histogram parts) or ``gauge``.
+    kind is ``counter`` (counters and histogram parts) or ``gauge``. Each mapped
+    line becomes an array of events (one for a counter or gauge, one per
+    histogram series for a timer, none otherwise) and a single ``inline`` emits
+    them, so the lines are parsed and mapped once. With ``only_metrics`` the
+    lines are narrowed to the needed base metrics before timers are expanded.
     """
-    counters = mapped.where(F.col("metric_type") == "c").select(
-        "seq", "exporter", "ts", "metric", "labels", (F.col("value") / F.col("sample_rate")).alias("inc"),
-        F.lit(False).alias("is_set"), F.lit("counter").alias("kind"))
-    gauges = mapped.where(F.col("metric_type") == "g").select(
-        "seq", "exporter", "ts", "metric", "labels", F.col("value").alias("inc"),
-        (~F.col("signed")).alias("is_set"), F.lit("gauge").alias("kind"))
-    hist = histogram_increments(mapped).select(
-        "seq", "exporter", "ts", "metric", "labels", "inc", F.lit(False).alias("is_set"),
-        F.lit("counter").alias("kind"))
-    events = counters.unionByName(gauges).unionByName(hist)
+    if only_metrics is not None:
+        suffixes = ("_bucket", "_sum", "_count")
+        bases = set(only_metrics) | {m[: -len(x)] for m in only_metrics for x in suffixes if m.endswith(x)}
+        mapped = mapped.where(F.col("metric").isin(sorted(bases)))
+    mtype = F.col("metric_type")
+    sec = F.col("value") / F.lit(1000.0)
+    w = F.lit(1.0) / F.col("sample_rate")
+
+    def ev(metric: Column, labels: Column, inc: Column, is_set: Column, kind: str) -> Column:
+        return F.struct(metric.alias("metric"), labels.alias("labels"), inc.cast("double").alias("inc"),
+                        is_set.alias("is_set"), F.lit(kind).alias("kind"))
+
+    bounds = F.element_at(histogram_bounds_map(), F.col("metric"))
+    timer = F.concat(
+        F.transform(bounds, lambda b: ev(F.concat(F.col("metric"), F.lit("_bucket")),
+                                         F.map_concat(F.col("labels"), F.create_map(F.lit("le"), b["le"])),
+                                         F.when(sec <= b["bound"], w).otherwise(F.lit(0.0)), F.lit(False), "counter")),
+        F.array(ev(F.concat(F.col("metric"), F.lit("_sum")), F.col("labels"), sec * w, F.lit(False), "counter"),
+                ev(F.concat(F.col("metric"), F.lit("_count")), F.col("labels"), w, F.lit(False), "counter")),
+    )
+    per_line = (
+        F.when(mtype == "c", F.array(ev(F.col("metric"), F.col("labels"), F.col("value") / F.col("sample_rate"),
+                                        F.lit(False), "counter")))
+        .when(mtype == "g", F.array(ev(F.col("metric"), F.col("labels"), F.col("value"), ~F.col("signed"), "gauge")))
+        .when((mtype == "ms") & F.col("metric").isin(list(HISTOGRAM_BOUNDS)), timer)
+    )
+    events = mapped.select("seq", "exporter", "ts", F.inline(per_line))
     if only_metrics is not None:
         events = events.where(F.col("metric").isin(list(only_metrics)))
     return with_series_key(events)

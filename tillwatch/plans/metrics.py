@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import samples as S
 from tillwatch.operators import statsd
+from tillwatch.session import shared_dir
 from tillwatch.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -70,8 +71,11 @@ def target_up(spark: SparkSession, root: str) -> DataFrame:
 
 def grid_and_changes(spark: SparkSession, root: str, only_metrics: Sequence[str] | None = None):
     """Numbered successful scrapes and the sparse series changes (optionally for some metrics only)."""
-    events = statsd.metric_events(mapped(spark, root), only_metrics)
-    grid = S.scrape_grid(S.successful_scrapes(read_table(spark, root, "scrapes")))
+    shared_dir(spark)
+    # Events feed the as-of match and the change summaries; they are written once
+    # instead of re-parsing the lines for each consumer.
+    events = statsd.metric_events(mapped(spark, root), only_metrics).checkpoint(eager=True)
+    grid = S.scrape_grid(S.successful_scrapes(read_table(spark, root, "scrapes"))).checkpoint(eager=True)
     return grid, S.series_changes(events, grid)
 
 
