@@ -33,6 +33,7 @@ CHECKED = [
     ("harvest_catalog", catalog.harvest_catalog),
     ("catalog_changes", catalog.catalog_changes),
     ("relabel_containers", logs.relabel_containers),
+    ("lineage_edges", catalog.lineage_edges),
 ]
 
 

@@ -27,6 +27,7 @@ STATEMENTS: dict[str, str] = {
     "catalog_changes": "catalog_scan_diff.sql",
     "relabel_containers": "collected_container_labels.sql",
     "backfill_total_amount": "repaired_amounts.sql",
+    "lineage_edges": "latest_completed_run_edges.sql",
 }
 
 
