@@ -34,6 +34,7 @@ CHECKED = [
     ("catalog_changes", catalog.catalog_changes),
     ("relabel_containers", logs.relabel_containers),
     ("lineage_edges", catalog.lineage_edges),
+    ("enforce_source_constraints", source_load.enforce_source_constraints),
 ]
 
 

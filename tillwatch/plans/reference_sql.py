@@ -28,6 +28,7 @@ STATEMENTS: dict[str, str] = {
     "relabel_containers": "collected_container_labels.sql",
     "backfill_total_amount": "repaired_amounts.sql",
     "lineage_edges": "latest_completed_run_edges.sql",
+    "enforce_source_constraints": "source_constraint_violations.sql",
 }
 
 
