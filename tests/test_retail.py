@@ -35,6 +35,7 @@ CHECKED = [
     ("relabel_containers", logs.relabel_containers),
     ("lineage_edges", catalog.lineage_edges),
     ("enforce_source_constraints", source_load.enforce_source_constraints),
+    ("heartbeat_gaps", alerts.heartbeat_gaps),
 ]
 
 

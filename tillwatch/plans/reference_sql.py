@@ -29,6 +29,7 @@ STATEMENTS: dict[str, str] = {
     "backfill_total_amount": "repaired_amounts.sql",
     "lineage_edges": "latest_completed_run_edges.sql",
     "enforce_source_constraints": "source_constraint_violations.sql",
+    "heartbeat_gaps": "heartbeat_silences.sql",
 }
 
 
