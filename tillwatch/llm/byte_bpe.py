@@ -14,11 +14,15 @@ from __future__ import annotations
 import base64
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+
+from tillwatch.llm.rows import parts
 
 #: The split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -160,12 +164,16 @@ def encode(spark: SparkSession, docs: DataFrame, rank_file: str, id_col: str = "
     """
     ranks = spark.sparkContext.broadcast(read_ranks(rank_file))
 
-    @F.arrow_udf("array<int>")
-    def run(texts: pa.Array) -> pa.Array:
+    names = [id_col, *carried]
+    texts = docs.select(*names, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(ranks)
-        return lists([bpe.encode(text.as_py() or "") for text in texts])
+        for part in parts(batches):
+            ids = lists([bpe.encode(text) for text in part.columns[-1].to_pylist()])
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [*names, "token_ids"])
 
-    return docs.select(id_col, *carried, run(text_col).alias("token_ids"))
+    return texts.mapInArrow(run, StructType([*texts.schema.fields[:-1], StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def decode(spark: SparkSession, encoded: DataFrame, rank_file: str, ids_col: str = "token_ids") -> DataFrame:
@@ -178,6 +186,6 @@ def decode(spark: SparkSession, encoded: DataFrame, rank_file: str, ids_col: str
     @F.arrow_udf("binary")
     def joined(ids: pa.Array) -> pa.Array:
         token = encoder(ranks).token.__getitem__
-        return pa.array([b"".join(map(token, x.values.to_pylist())) if x.is_valid else b"" for x in ids], pa.binary())
+        return pa.array([b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in ids], pa.binary())
 
     return encoded.withColumn("decoded", joined(ids_col))

@@ -4,54 +4,52 @@ Every paragraph is hashed into a wide vector, and a document's fingerprint is th
 its paragraphs' vectors, each entry modulo a power of two. The order of paragraphs makes
 no difference, and a paragraph can be put in or taken out of a fingerprint without
 reading the document again. Entries of the first kind tell documents apart; those of the
-second kind count hash bits of clauses, so that fingerprints of similar documents are alike.
+second kind count hash bits of the paragraphs' clauses, so that fingerprints of similar
+documents are alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: 32-bit sums of paragraph hashes; two documents of other paragraphs have the same eight by chance once in 2^256.
+#: 32-bit sums of paragraph hashes; different paragraphs give the same eight by chance once in 2^256.
 EXACT = 8
-#: Each of these sums holds three counters of 19 bits, one bit apart, so that none runs into the next.
-COUNTERS = 20
-_ONES = 1 | 1 << 20 | 1 << 40
-_KEEP = _ONES * (2**19 - 1)
+#: Sums of two counters each, of 30 bits. A bit between them is free, so that none runs into the next.
+COUNTERS = 30
+_ONES = 1 | 1 << 31
+_KEEP = _ONES * (2**30 - 1)
 _LOW32 = 2**32 - 1
+_BOUNDS = [_LOW32] * EXACT + [_KEEP] * COUNTERS + [2**62 - 1]
 
 
-def clauses(text: Column) -> Column:
-    return F.split(text, r"[^\p{L}\p{N}\s]+\s*|\n")
+def fingerprints(docs: DataFrame, id_cols: list[str], text_col: str = "text") -> DataFrame:
+    """``fingerprint`` of every document, beside the columns that name it.
 
+    It is an array of longs: the exact sums, the counters, and how many clauses there are. Rows that
+    agree in ``id_cols`` are one document: their paragraphs count together. A null text is one empty
+    paragraph. Sums are combined before the shuffle, however many paragraphs a document has.
+    """
+    paragraphs = docs.select(*id_cols, F.explode(F.split(F.coalesce(text_col, F.lit("")), "\n")).alias("_paragraph"))
+    clauses = paragraphs.select(*id_cols, "_paragraph", F.posexplode(F.split("_paragraph", r"[^\p{L}\p{N}\s]+\s*")).alias("_at", "_clause"))
+    # A paragraph's own hashes count at its first clause.
+    hashes = [F.when(F.col("_at") == 0, F.xxhash64(F.lit(i), "_paragraph")).otherwise(0).alias(f"_h{i}") for i in range(EXACT // 2)]
+    rows = clauses.select(*id_cols, *hashes, F.when(F.col("_clause") != "", F.xxhash64("_clause")).alias("_c"))
+    exact = [F.sum(F.shiftrightunsigned(f"_h{i // 2}", 32 * (i % 2)).bitwiseAND(F.lit(_LOW32))) for i in range(EXACT)]
+    counters = [F.coalesce(F.sum(F.shiftrightunsigned("_c", i).bitwiseAND(F.lit(_ONES))), F.lit(0)) for i in range(COUNTERS)]
+    sums = [total.bitwiseAND(F.lit(bound)) for total, bound in zip([*exact, *counters, F.count("_c")], _BOUNDS)]
+    return rows.groupBy(*id_cols).agg(F.array(*sums).alias("fingerprint"))
 
-def hashed(text: Column) -> Column:
-    """The hashes that ``summed`` adds up: four of each paragraph, and one of each clause."""
-    text = F.coalesce(text, F.lit(""))
-    return F.struct(
-        F.transform(F.split(text, "\n"), lambda p: F.array(*(F.xxhash64(F.lit(i), p) for i in range(EXACT // 2)))).alias("paragraphs"),
-        F.transform(clauses(text), lambda c: F.xxhash64(c)).alias("clauses"))
-
-
-def summed(hashes: Column) -> Column:
-    """The fingerprint: an array of EXACT + COUNTERS + 1 longs, the last of which counts the clauses."""
-    none = F.lit(0).cast("long")
-
-    def exact(i: int) -> Column:
-        part = lambda p: F.shiftrightunsigned(F.get(p, F.lit(i // 2)), 32 * (i % 2)).bitwiseAND(F.lit(_LOW32))
-        return F.aggregate(hashes["paragraphs"], none, lambda total, p: (total + part(p)).bitwiseAND(F.lit(_LOW32)))
-
-    def counters(i: int) -> Column:
-        return F.aggregate(hashes["clauses"], none, lambda total, c: (total + F.shiftright(c, i).bitwiseAND(F.lit(_ONES))).bitwiseAND(F.lit(_KEEP)))
 
-    return F.array(*map(exact, range(EXACT)), *map(counters, range(COUNTERS)), F.size(hashes["clauses"]).cast("long"))
+def combined(one: Column, other: Column) -> Column:
+    """The fingerprint of two documents' paragraphs together."""
+    return F.array(*((F.get(one, F.lit(i)) + F.get(other, F.lit(i))).bitwiseAND(F.lit(bound)) for i, bound in enumerate(_BOUNDS)))
 
 
-def combined(one: Column, other: Column, sign: int = 1) -> Column:
-    """The fingerprint of two documents' paragraphs together, or of those left when ``other``'s are taken out."""
-    modulus = lambda i: F.when(i < EXACT, F.lit(_LOW32)).when(i < EXACT + COUNTERS, F.lit(_KEEP)).otherwise(F.lit(2**62 - 1))
-    borrow = lambda i: F.when(i < EXACT, F.lit(2**32)).when(i < EXACT + COUNTERS, F.lit(_ONES * 2**19)).otherwise(F.lit(0)) if sign < 0 else F.lit(0)
-    return F.transform(F.arrays_zip(one.alias("a"), other.alias("b")), lambda x, i: (x["a"] + borrow(i) + sign * x["b"]).bitwiseAND(modulus(i)))
+def without(one: Column, other: Column) -> Column:
+    """The fingerprint of what is left of a document when the paragraphs of ``other`` are taken out."""
+    borrowed = [2**32] * EXACT + [_ONES << 30] * COUNTERS + [0]
+    return F.array(*((F.get(one, F.lit(i)) + F.lit(b) - F.get(other, F.lit(i))).bitwiseAND(F.lit(bound)) for i, (b, bound) in enumerate(zip(borrowed, _BOUNDS))))
 
 
 def printed(fingerprint: Column) -> Column:
@@ -65,8 +63,8 @@ def likeness(one: Column, other: Column) -> Column:
     It estimates the share of common clauses; that of equal fingerprints is 1.
     """
     def counts(fingerprint: Column) -> Column:
-        counter = lambda place: F.transform(F.slice(fingerprint, EXACT + 1, COUNTERS), lambda x: 2.0 * F.shiftright(x, 20 * place).bitwiseAND(F.lit(2**19 - 1)) - F.get(fingerprint, F.lit(EXACT + COUNTERS)))
-        return F.concat(*map(counter, range(3)))
+        counter = lambda place: F.transform(F.slice(fingerprint, EXACT + 1, COUNTERS), lambda x: 2.0 * F.shiftright(x, place).bitwiseAND(F.lit(2**30 - 1)) - F.get(fingerprint, F.lit(EXACT + COUNTERS)))
+        return F.concat(counter(0), counter(31))
 
     def product(a: Column, b: Column) -> Column:
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
