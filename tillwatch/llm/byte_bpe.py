@@ -28,7 +28,7 @@ from tillwatch.llm.rows import parts
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries that a worker keeps of chunks and of token pairs before it starts afresh.
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 200_000
 KEPT_PAIRS = 1_000_000
 
 
@@ -44,7 +44,7 @@ class ByteBpe(dict):
         import ahocorasick
         import regex
 
-        self.rank = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.rank = ranks_of(rank_file)
         self.token = {rank: token for token, rank in self.rank.items()}
         self.find = regex.compile(pattern).findall
         self.parts = re.compile(r" (?=\S)").split
@@ -140,6 +140,10 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def ranks_of(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
 _ENCODERS: dict[int, ByteBpe] = {}
 
 
@@ -184,8 +188,9 @@ def decode(spark: SparkSession, encoded: DataFrame, rank_file: str, ids_col: str
     ranks = spark.sparkContext.broadcast(read_ranks(rank_file))
 
     @F.arrow_udf("binary")
-    def joined(ids: pa.Array) -> pa.Array:
-        token = encoder(ranks).token.__getitem__
-        return pa.array([b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in ids], pa.binary())
+    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        token = {rank: token for token, rank in ranks_of(ranks.value).items()}.__getitem__
+        for ids in batches:
+            yield pa.array([b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in ids], pa.binary())
 
     return encoded.withColumn("decoded", joined(ids_col))

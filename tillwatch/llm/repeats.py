@@ -155,7 +155,9 @@ def repeated_spans(docs: DataFrame, least: int = 400, keep_first: bool = True, i
     A byte is covered if it lies in a passage of ``least`` bytes that also starts anywhere else, in
     the same text or another. With ``keep_first``, only later occurrences are covered, in order of
     the documents' ids, then of places. Texts are known by a 64-bit hash, so that copies are
-    handled once; texts without spans have no row. Spans may overlap.
+    handled once; texts without anything to remove have no row. Spans may overlap. ``first_id`` is
+    set where the spans hold for the document of that id only, as the others are its later copies
+    and go as a whole; rows that repeat an id and its text count as one document for that.
     """
     reach, half = least - least // 2, least // 2
     texts = id_and_text(docs, id_col, text_col).select("id", F.xxhash64("text").alias("text_hash"), "text")
@@ -173,7 +175,7 @@ def repeated_spans(docs: DataFrame, least: int = 400, keep_first: bool = True, i
         whole = whole.where(~own | (F.col("first") < F.col("last"))).withColumn("first", F.when(own, F.col("first") + reach + 1).otherwise(F.col("first")))
     covered = whole.select("text_hash", F.greatest(F.col("first") - reach, F.lit(0)).alias("start"), (F.col("last") + least).alias("end"))
 
-    differing = counted.where("kinds > 1" if keep_first else "kinds > 1").select("anchor", "around", "kinds", F.col("place.id").alias("id"), F.col("place.text_hash").alias("text_hash"), F.col("place.first").alias("first"))
+    differing = counted.where("kinds > 1").select("anchor", "around", "kinds", F.col("place.id").alias("id"), F.col("place.text_hash").alias("text_hash"), F.col("place.first").alias("first"))
     wanted = differing.groupBy("text_hash").agg(F.collect_list(F.struct("anchor", "around", "kinds", "id", "first")).alias("at"))
     cut = texts.select("text_hash", "text").join(wanted, "text_hash").select("text_hash", F.encode("text", "UTF-8").alias("text"), "at").select("text_hash", "text", F.explode("at").alias("a")).select(
         "a.anchor", "a.around", "a.kinds", "a.id", "text_hash", "a.first",
@@ -219,7 +221,11 @@ def repeated_spans(docs: DataFrame, least: int = 400, keep_first: bool = True, i
     if keep_first:
         many = many.where(F.struct("id", "text_hash", "start") != F.col("place"))
     many = many.groupBy("text_hash", "start").agg(F.lit(1)).select("text_hash", "start", (F.col("start") + least).alias("end"))
-    return covered.union(compared).union(many).groupBy("text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = covered.union(compared).union(many).groupBy("text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    if not keep_first:
+        return spans.withColumn("first_id", F.lit(None).cast(texts.schema["id"].dataType))
+    copied = texts.where(F.octet_length("text") >= least).groupBy("text_hash").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    return spans.join(copied.drop("last_id"), "text_hash", "full")
 
 
 def cut_out(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -228,7 +234,9 @@ def cut_out(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col:
     Bytes, as a span may begin or end within a character.
     """
     texts = id_and_text(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
-    joined = texts.join(spans, "text_hash", "left").select("id", "text", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
+    whole, size = F.coalesce(F.col("id") != F.col("first_id"), F.lit(False)), F.octet_length("text")
+    joined = texts.join(spans, "text_hash", "left").select(
+        "id", "text", F.when(whole, F.array(F.lit(0))).otherwise(F.col("spans.start")).alias("starts"), F.when(whole, F.array(size)).otherwise(F.col("spans.end")).alias("ends"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
