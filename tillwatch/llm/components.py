@@ -13,7 +13,7 @@ def connected(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
 
     Each round hangs the larger neighbours of a node on its smallest neighbour, and then the
     smaller ones too. That keeps components together and turns them into stars, in a number of
-    rounds that grows with the logarithm of their size. Rounds are checkpointed. No task needs
+    rounds that grows with the logarithm of their size. Each round is written. No task needs
     all links of a node at once: minima are combined before the shuffle.
     """
     pairs = written(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high <> low").distinct())

@@ -161,12 +161,14 @@ def repeated_spans(docs: DataFrame, least: int = 400, keep_first: bool = True, i
     """
     reach, half = least - least // 2, least // 2
     texts = id_and_text(docs, id_col, text_col).select("id", F.xxhash64("text").alias("text_hash"), "text")
-    # A copy of a text repeats all its anchors, and is counted with them.
-    found = written(anchor_rows(texts, least).groupBy("anchor", "around", "text_hash", "first", "last").agg(F.sum("n").alias("n"), F.min("id").alias("id")))
+    found = written(anchor_rows(texts, least))
+    # Most anchors occur once; what follows reads the others only.
+    again = found.groupBy("anchor").agg(F.sum("n").alias("n_anchor")).where("n_anchor > 1").select("anchor")
+    found = written(found.join(again, "anchor", "left_semi").groupBy("around", "anchor", "text_hash", "first", "last").agg(F.sum("n").alias("n"), F.min("id").alias("id")))
     place = F.struct("id", "text_hash", "first")
     surroundings = found.groupBy("anchor", "around").agg(F.sum("n").alias("n"), F.min(place).alias("place"))
-    shared = surroundings.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("n_anchor")).where("n_anchor > 1")
-    counted = written(surroundings.join(shared, "anchor").select("anchor", "around", "n", "place", "kinds"))
+    kinds = surroundings.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    counted = written(surroundings.join(kinds, "anchor"))
 
     whole = found.join(counted.where("n > 1").select("anchor", "around", "place"), ["anchor", "around"])
     if keep_first:
@@ -176,18 +178,19 @@ def repeated_spans(docs: DataFrame, least: int = 400, keep_first: bool = True, i
     covered = whole.select("text_hash", F.greatest(F.col("first") - reach, F.lit(0)).alias("start"), (F.col("last") + least).alias("end"))
 
     differing = counted.where("kinds > 1").select("anchor", "around", "kinds", F.col("place.id").alias("id"), F.col("place.text_hash").alias("text_hash"), F.col("place.first").alias("first"))
-    wanted = differing.groupBy("text_hash").agg(F.collect_list(F.struct("anchor", "around", "kinds", "id", "first")).alias("at"))
-    cut = texts.select("text_hash", "text").join(wanted, "text_hash").select("text_hash", F.encode("text", "UTF-8").alias("text"), "at").select("text_hash", "text", F.explode("at").alias("a")).select(
-        "a.anchor", "a.around", "a.kinds", "a.id", "text_hash", "a.first",
+    wanted = differing.groupBy("text_hash", F.col("id").alias("of")).agg(F.collect_list(F.struct("anchor", "around", "kinds", "first")).alias("at"))
+    pieces = texts.join(wanted, "text_hash").where(F.col("id").eqNullSafe(F.col("of"))).select("id", "text_hash", F.encode("text", "UTF-8").alias("text"), F.explode("at").alias("a"))
+    cut = written(pieces.select(
+        "a.anchor", "a.around", "a.kinds", "id", "text_hash", "a.first",
         F.expr(f"substring(text, greatest(a.first - {reach}, 0) + 1, least(a.first, {reach}))").alias("before"),
         F.expr(f"substring(text, a.first + {half} + 1, {reach})").alias("after"),
-        F.expr(f"substring(text, a.first + 1, {half})").alias("middle"))
-    # Copies of a text give the same row again.
-    cut = written(cut.dropDuplicates(["anchor", "around"]))
+        F.when(F.col("a.kinds") > GROUP, F.expr(f"substring(text, a.first + 1, {half})")).alias("middle")))
     order = ["id", "text_hash", "first"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(table: pa.Table) -> pa.RecordBatch:
+            # A row that repeats an id and its text gives the same surroundings again.
+            table = table.take(pa.array(np.sort(np.unique(table["around"].to_numpy(), return_index=True)[1])))
             group = table["anchor"].to_numpy()
             rank = np.empty(len(group), np.int64)
             rank[table.select(order).add_column(0, "row", pa.array(np.arange(len(group)))).sort_by([(c, "ascending") for c in order])["row"].to_numpy()] = np.arange(len(group))
@@ -207,7 +210,7 @@ def repeated_spans(docs: DataFrame, least: int = 400, keep_first: bool = True, i
         if rest and len(rest):
             yield result(rest)
 
-    compared = cut.where(F.col("kinds") <= GROUP).drop("middle", "around", "kinds").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "text_hash long, start int, end int")
+    compared = cut.where(F.col("kinds") <= GROUP).drop("middle", "kinds").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "text_hash long, start int, end int")
 
     windows = (
         cut.where(F.col("kinds") > GROUP)

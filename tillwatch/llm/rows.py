@@ -1,4 +1,4 @@
-"""Helpers that the text operators share: input columns, Arrow batches, samples, cut lineage."""
+"""Helpers that the text operators share: input columns, Arrow batches, samples, written tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.session import shared_dir
+from tillwatch.session import work_dir
 
 #: Rows that a Python worker turns into objects at a time.
 ROWS_AT_ONCE = 256
@@ -47,6 +47,10 @@ def bounded_sample(rows: DataFrame, by: str, id_col: str, most: int) -> DataFram
 
 
 def written(df: DataFrame) -> DataFrame:
-    """The rows from a checkpoint in the shared folder, where a lost executor takes nothing away."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """The rows from a table written to the shared folder, where a lost executor takes nothing away.
+
+    The table is read again whenever the result is, so it has to stay as long as that.
+    """
+    path = work_dir(df.sparkSession, "rows")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
