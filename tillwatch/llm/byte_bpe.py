@@ -28,8 +28,8 @@ from tillwatch.llm.rows import parts
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries that a worker keeps of chunks and of token pairs before it starts afresh.
-KEPT_CHUNKS = 200_000
-KEPT_PAIRS = 1_000_000
+KEPT_CHUNKS = 100_000
+KEPT_PAIRS = 300_000
 
 
 class ByteBpe(dict):

@@ -18,9 +18,12 @@ from tillwatch.llm.rows import held_out
 SHINGLE, RADIUS = 4, 4
 #: Bytes of a passage that counts as repeated.
 LEAST_PASSAGE = 400
+ROWS_IN_BATCH = 1000
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table of texts. Python workers get few rows at a time, as each can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_IN_BATCH)
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 

@@ -27,7 +27,7 @@ UNKNOWN = "und"
 class Triples:
     """Profiles of texts. Vectors of triples are kept, up to ``most`` of them."""
 
-    def __init__(self, most: int = 50_000):
+    def __init__(self, most: int = 30_000):
         letter = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
         self.symbol = np.where(letter, np.arange(0x110000) % (SYMBOLS - 1) + 1, 0).astype(np.int32)
         vectors = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
