@@ -80,7 +80,7 @@ def test_retention_drops_old_days_and_trims_cutoff_day(spark):
     rows = [("m", {"job": "j"}, dt.datetime(2026, 11, d, h, tzinfo=UTC), 1.0) for d in (28, 29, 30) for h in (6, 18)]
     df = spark.createDataFrame(rows, "metric string, labels map<string,string>, ts timestamp, value double")
     table = f"samples_{uuid.uuid4().hex[:8]}"
-    metrics.store_samples(df, table, _scratch(spark, "samples"))
+    metrics.store_samples(df, table)
     now = dt.datetime(2026, 12, 15, 12, 0, tzinfo=UTC)
     metrics.apply_retention(spark, table, now)
     left = sorted(r["ts"].replace(tzinfo=None) for r in spark.table(table).collect())

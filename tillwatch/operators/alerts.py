@@ -301,8 +301,9 @@ def render_at(eps: DataFrame, instants: DataFrame, group_by: Sequence[str] = ("a
     """Messages for groups at given instants (``instants``: group keys + ``at``).
 
     A group is firing when a member fires at ``at``, resolved when it has fired
-    members, none firing, and one resolved by ``at``. The text lists the firing
-    members (or, when resolved, the resolved ones) in start order.
+    members, none firing, and one resolved by ``at``. The text lists all members
+    that have fired, in start order; where ``instants`` has ``since``, only those that
+    still fire or were resolved after it.
     """
     gb = list(group_by)
     fired = eps.where(F.col("firing_at").isNotNull())
@@ -311,7 +312,8 @@ def render_at(eps: DataFrame, instants: DataFrame, group_by: Sequence[str] = ("a
     m = m.withColumn("_firing", is_firing)
     w = Window.partitionBy(*gb, "at")
     m = m.withColumn("_n_firing", F.sum(F.col("_firing").cast("int")).over(w))
-    m = m.where(F.col("_firing") | (F.col("_n_firing") == 0))
+    if "since" in instants.columns:
+        m = m.where(F.col("_firing") | (F.col("resolved_at") > F.col("since")))
     m = m.withColumn("_block", alert_block(~F.col("_firing")))
     msgs = m.groupBy(*gb, "at").agg(
         F.max("_n_firing").alias("_n"),
@@ -372,14 +374,17 @@ def _schedule_group(pdf: pd.DataFrame) -> pd.DataFrame:
             f = next_flush
             reason = None
             if changed:
-                reason = "first" if last_sent is None else ("resolved" if active == 0 else "changed")
+                if last_sent is None:  # nobody was told of alerts that ended within the wait
+                    reason = "first" if active else None
+                else:
+                    reason = "changed" if active else "resolved"
             elif active > 0 and last_sent is not None and f - last_sent >= repeat:
                 reason = "repeat"
             if reason:
                 out.append((f, reason, active, resolved_since))
                 last_sent, changed, resolved_since = f, False, 0
-            if active == 0 and not changed:
-                exists, last_sent = False, None
+            if active == 0:
+                exists, last_sent, changed, resolved_since = False, None, False, 0
             else:
                 next_flush = f + interval
             continue

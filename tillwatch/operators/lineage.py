@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwatch.functions.fence import computed_once
+from tillwatch.functions.strict_json import string_members
+
 _DATASET = T.StructType([T.StructField("namespace", T.StringType()), T.StructField("name", T.StringType())])
 EVENT_SCHEMA = T.StructType([
     T.StructField("eventType", T.StringType()),
@@ -16,20 +21,20 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("outputs", T.ArrayType(_DATASET)),
 ])
 FAILED_TYPES = ("FAIL", "ABORT")
-MAX_DEPTH = 10_000
+STRING_MEMBERS = {"event_type": "eventType", "event_time": "eventTime", "run_id": "run.runId", "job_namespace": "job.namespace", "job_name": "job.name"}
 
 
 def parse_events(events: DataFrame) -> DataFrame:
     """Run events as columns, with ``valid`` false for payloads missing a required member."""
-    e = F.from_json(F.col("payload"), EVENT_SCHEMA)
-    ts = e["eventTime"].try_cast(T.TimestampType())
-    valid = (e.isNotNull() & e["eventType"].isNotNull() & e["eventTime"].isNotNull() & ts.isNotNull()
-             & e["run"]["runId"].isNotNull() & e["job"]["namespace"].isNotNull() & e["job"]["name"].isNotNull())
+    events = computed_once(events, ["event_seq"], {"e": F.from_json(F.col("payload"), EVENT_SCHEMA), "s": string_members(F.col("payload"), STRING_MEMBERS)})
+    e, s = F.col("e"), F.col("s")
+    ts = s["event_time"].try_cast(T.TimestampType())
+    valid = reduce(lambda a, b: a & b, (s[name].isNotNull() for name in STRING_MEMBERS), ts.isNotNull())
     return events.select(
         "event_seq",
         F.coalesce(valid, F.lit(False)).alias("valid"),
-        e["eventType"].alias("event_type"), ts.alias("event_time"), e["run"]["runId"].alias("run_id"),
-        e["job"]["namespace"].alias("job_namespace"), e["job"]["name"].alias("job_name"),
+        s["event_type"].alias("event_type"), ts.alias("event_time"), s["run_id"].alias("run_id"),
+        s["job_namespace"].alias("job_namespace"), s["job_name"].alias("job_name"),
         F.coalesce(e["inputs"], F.array().cast(T.ArrayType(_DATASET))).alias("inputs"),
         F.coalesce(e["outputs"], F.array().cast(T.ArrayType(_DATASET))).alias("outputs"),
     )
@@ -55,7 +60,7 @@ def edges(parsed: DataFrame) -> DataFrame:
         F.col("o.namespace").alias("dst_namespace"), F.col("o.name").alias("dst_name"), *job).distinct()
 
 
-def closure(edge_df: DataFrame, direction: str = "downstream", max_depth: int = MAX_DEPTH) -> DataFrame:
+def closure(edge_df: DataFrame, direction: str = "downstream") -> DataFrame:
     """Every dataset reachable in one or more steps, with the fewest steps; finite on cycles.
 
     Semi-naive breadth-first search: each round extends only the pairs found in
@@ -78,7 +83,7 @@ def closure(edge_df: DataFrame, direction: str = "downstream", max_depth: int =
                         F.lit(1).alias("depth")).checkpoint(eager=True)
     found = frontier
     depth = 1
-    while depth < max_depth:
+    while True:
         depth += 1
         step = frontier.join(e, (F.col("related_namespace") == F.col("a_ns")) & (F.col("related_name") == F.col("a_n")))
         nxt = step.select("namespace", "name", F.col("b_ns").alias("related_namespace"),
@@ -86,7 +91,7 @@ def closure(edge_df: DataFrame, direction: str = "downstream", max_depth: int =
         nxt = nxt.join(found.select(*key), key, "left_anti").withColumn("depth", F.lit(depth)).checkpoint(eager=True)
         if nxt.isEmpty():
             break
-        found = found.unionByName(nxt).checkpoint(eager=True)
+        found = found.unionByName(nxt)
         frontier = nxt
     return found
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.functions.fence import computed_once
+from tillwatch.functions.strict_json import string_members
 from tillwatch.functions.ticks import trailing_counts
 
 # Container names the collector keeps (unanchored, case-sensitive substring match).
@@ -46,7 +47,6 @@ STORED_COLUMNS = ["seq", "ts", "container", "project", "service", "compose_proje
                   "stream", "level", "line"]
 
 _RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
-_ENVELOPE = T.StructType([T.StructField(n, T.StringType()) for n in ("log", "stream", "time")])
 
 
 def kept_container(name: Column, names: Sequence[str] = COLLECTED_CONTAINERS) -> Column:
@@ -63,7 +63,7 @@ def relabel_columns(name: Column) -> dict[str, Column]:
     service = None
     for prefix, label in PROJECT_PREFIXES:
         starts = name.startswith(prefix)
-        rest = F.substring(name, len(prefix) + 1, 1 << 20)
+        rest = F.substr(name, F.lit(len(prefix) + 1))
         project = F.when(starts, F.lit(label)) if project is None else project.when(starts, F.lit(label))
         service = F.when(starts, rest) if service is None else service.when(starts, rest)
     return {
@@ -82,8 +82,8 @@ def relabel(raw: DataFrame) -> DataFrame:
 
 
 def envelope(raw: Column) -> Column:
-    """The Docker JSON envelope as a struct of strings (null when the text is not JSON)."""
-    return F.from_json(raw, _ENVELOPE)
+    """The Docker JSON envelope as a struct of strings (null when the text is not one JSON value)."""
+    return string_members(raw, {name: name for name in ("log", "stream", "time")})
 
 
 def docker_json_columns(env: Column, raw: Column, arrived_at: Column) -> dict[str, Column]:

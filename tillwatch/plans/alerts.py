@@ -200,10 +200,13 @@ def outbox_messages(eps: DataFrame, silences: DataFrame, end: dt.datetime = M.EV
     m = muted.distinct().alias("m")
     cond = [F.col(f"e.{c}").eqNullSafe(F.col(f"m.{c}")) for c in A.EPISODE_KEY + ["firing_at"]]
     live = eps.alias("e").join(m, cond, "left_anti")
+    # Alerts that are no longer updated end for the schedule and the messages alike.
+    live = live.withColumn("resolved_at", F.coalesce("resolved_at", F.lit(end + dt.timedelta(minutes=5))))
     sends = A.notification_schedule(live, end)
-    instants = sends.select("alertname", "severity", F.col("sent_at").alias("at"), "reason")
+    before = F.lag("sent_at").over(Window.partitionBy("alertname", "severity").orderBy("sent_at"))
+    instants = sends.select("alertname", "severity", F.col("sent_at").alias("at"), "reason", F.when(F.col("reason") != "first", before).alias("since"))
     msgs = A.render_at(live, instants.drop("reason"))
-    out = msgs.join(instants, ["alertname", "severity", "at"])
+    out = msgs.join(instants.drop("since"), ["alertname", "severity", "at"])
     notif_id = F.sha2(F.concat_ws("|", "alertname", "severity", F.col("at").cast("string"), "receiver"), 256)
     return out.select(notif_id.alias("id"), F.col("at").alias("sent_at"), "receiver", F.lit(A.CHANNEL).alias("channel"),
                       "status", "title", "text", "color", "actions", "reason")

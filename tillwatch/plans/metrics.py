@@ -116,14 +116,17 @@ def counter_rate(spark: SparkSession, root: str) -> DataFrame:
     return rates(spark, root, 900).select("metric", "labels", "tick", "rate")
 
 
-def store_samples(samples: DataFrame, table: str, location: str) -> None:
-    """Append samples to the metric store table, partitioned by UTC day of ts."""
+def store_samples(samples: DataFrame, table: str) -> None:
+    """Append samples to the metric store table, partitioned by UTC day of ts.
+
+    Spark manages the table's files, so that dropping a day deletes them.
+    """
     spark = samples.sparkSession
     out = samples.select(*SAMPLE_COLUMNS).withColumn("day", F.to_date("ts"))
     if spark.catalog.tableExists(table):
         out.write.mode("append").insertInto(table)
     else:
-        out.write.partitionBy("day").format("parquet").option("path", location).saveAsTable(table)
+        out.write.partitionBy("day").format("parquet").saveAsTable(table)
 
 
 def apply_retention(spark: SparkSession, table: str, now: dt.datetime = RETENTION_NOW,

@@ -14,8 +14,6 @@ from tillwatch.sources.tables import read_table
 from tillwatch.plans.retail import PRODUCT_MART_COMMENT, REGION_MART_COMMENT
 
 LAYERS = ("source", "staging", "mart")
-# The suite spec is configuration, not data: a handful of declared tests.
-MAX_DECLARED_TESTS = 10_000
 
 
 def declared_tests(spark: SparkSession, root: str, layer: str = "all") -> list[ColumnTest]:
@@ -26,9 +24,7 @@ def declared_tests(spark: SparkSession, root: str, layer: str = "all") -> list[C
             raise ValueError(f"layer must be all or one of {LAYERS}")
         docs = docs.where(F.col("layer") == layer)
     rows = docs.where(F.size("tests") > 0).select("model", "layer", "column_name", "tests", "accepted_values") \
-        .orderBy("doc_id").limit(MAX_DECLARED_TESTS + 1).collect()
-    if len(rows) > MAX_DECLARED_TESTS:
-        raise ValueError("column docs declare more tests than a suite may hold")
+        .orderBy("doc_id").collect()
     return quality.tests_from_docs(rows)
 
 

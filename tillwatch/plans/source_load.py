@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from tillwatch.operators import source_load
 from tillwatch.operators.source_load import DEFAULT_LOAD_TIME
@@ -73,7 +74,8 @@ def load_with_constraints(raw: DataFrame, target_path: str, quarantine_path: str
     """Load rows into the source table, quarantining violators with their reasons.
 
     With ``strict`` the load fails before writing anything when a row violates;
-    otherwise clean rows are appended and violating rows go to quarantine.
+    otherwise clean rows are appended and violating rows go to quarantine. Rows whose
+    id the target already holds are left out, so a load that is run again adds none.
     Returns the number of violating rows.
     """
     tagged = source_load.tag_constraint_violations(raw).checkpoint(eager=True)
@@ -82,5 +84,10 @@ def load_with_constraints(raw: DataFrame, target_path: str, quarantine_path: str
     if strict and n_bad:
         raise ConstraintViolation(f"{n_bad} rows break source constraints")
     bad.write.mode("append").parquet(quarantine_path)
-    tagged.where(F.size("reasons") == 0).select(*POS_COLUMNS).write.mode("append").parquet(target_path)
+    clean = tagged.where(F.size("reasons") == 0).select(*POS_COLUMNS)
+    try:
+        known = raw.sparkSession.read.schema(POS_TRANSACTIONS).parquet(target_path).select("transaction_id")
+    except AnalysisException:  # the first load makes the table
+        known = clean.select("transaction_id").limit(0)
+    clean.join(known, "transaction_id", "left_anti").select(*POS_COLUMNS).checkpoint(eager=True).write.mode("append").parquet(target_path)
     return n_bad

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +24,16 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize_table(df: DataFrame, name: str, location: str, comment: str | None = None) -> DataFrame:
-    """Rebuild a table in full at ``location`` and register it under ``name`` with a comment.
+    """Rebuild a table in full under ``location`` and register it under ``name`` with a comment.
 
-    The new files are written by one Spark job whose commit replaces the old
-    contents; a failed job leaves the previous table as it was.
+    Each build goes to a folder of its own, and the name is only then pointed at it. A build that
+    fails leaves the previous table as it was; earlier builds stay until someone clears them.
     """
     spark = df.sparkSession
-    _check_name(name)
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
+    build = f"{location}/build-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(build)
+    spark.sql(f"DROP TABLE IF EXISTS {_check_name(name)}")
+    spark.catalog.createTable(name, path=build, source="parquet", schema=df.schema)
     if comment is not None:
         spark.sql(f"COMMENT ON TABLE {name} IS '{comment.replace(chr(39), chr(39) * 2)}'")
     return spark.table(name)
@@ -48,12 +50,6 @@ def write_by_day(df: DataFrame, path: str, ts: str = "ts", mode: str = "append")
        .write.mode(mode).partitionBy("day").parquet(path))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (idempotent re-runs of a batch)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols).parquet(path))
-
-
 def append_new(target: DataFrame, batch: DataFrame, key: str, order_by: str) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is absent from ``target``, first by ``order_by`` per key.
 
