@@ -396,10 +396,12 @@ def _schedule_group(pdf: pd.DataFrame) -> pd.DataFrame:
         if not exists and int(starts[i]) > 0:
             exists, next_flush, last_sent = True, times[i] + wait, None
         i += 1
+    text = lambda value: pd.Series([value] * len(out), dtype=object)
     return pd.DataFrame({
-        "alertname": first["alertname"], "severity": first["severity"], "receiver": first["receiver"],
+        "alertname": text(first["alertname"]), "severity": text(first["severity"]), "receiver": text(first["receiver"]),
         "sent_at": pd.to_datetime([o[0] for o in out], unit="us", utc=True),
-        "reason": [o[1] for o in out], "firing_count": [o[2] for o in out], "resolved_count": [o[3] for o in out],
+        "reason": pd.Series([o[1] for o in out], dtype=object), "firing_count": pd.Series([o[2] for o in out], dtype="int64"),
+        "resolved_count": pd.Series([o[3] for o in out], dtype="int64"),
     }, columns=[f.name for f in SCHEDULE_SCHEMA.fields])
 
 
