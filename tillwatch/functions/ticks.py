@@ -49,7 +49,9 @@ def trailing_counts(
 ) -> DataFrame:
     """Rows per key and tick t (every ``step_s``, epoch-aligned, start..end inclusive) in (t − range, t].
 
-    Empty ranges give no row. ``range_s`` must be a multiple of ``step_s``.
+    Empty ranges give no row. ``range_s`` must be a multiple of ``step_s``. Times are compared as
+    timestamps, which Parquet scans can skip by; of rows stored by ``day``, only the days that the
+    ticks reach are read.
     """
     if range_s % step_s:
         raise ValueError("range must be a multiple of the step")
@@ -57,7 +59,10 @@ def trailing_counts(
     lo, hi = to_micros(start), to_micros(end)
     n_ticks = range_s // step_s
     us = micros(F.col(ts))
-    kept = df.where((us > F.lit(lo - range_us)) & (us <= F.lit(hi)))
+    after, until = from_micros(F.lit(lo - range_us)), from_micros(F.lit(hi))
+    kept = df.where((F.col(ts) > after) & (F.col(ts) <= until))
+    if "day" in df.columns:
+        kept = kept.where(F.col("day").between(F.to_date(after), F.to_date(until)))
     buckets = kept.groupBy(*keys, ceil_to_step(us, step_us).alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
     spread = buckets.select(*keys, "_n", F.explode(F.sequence(F.col("_b"), F.col("_b") + F.lit((n_ticks - 1) * step_us),
                                                               F.lit(step_us))).alias("_t"))

@@ -32,36 +32,17 @@ class AlertRule:
     runbook: str | None = None
 
 
-# The four rules of the pipeline alert group: name, severity, hold, annotations.
+# The four rules: name, severity and hold, and what their alerts say by default. Callers pass
+# rules of their own to ``rules_table`` for other texts, or to name runbooks and dashboards.
 RULES: tuple[AlertRule, ...] = (
-    AlertRule(
-        "AirflowDagFailed", "critical", 0, "🚨 Airflow DAG Failed",
-        "An Airflow DAG run has failed in the last 5 minutes.\n"
-        "Check the Airflow UI at http://localhost:8082 for details.\n"
-        "This may indicate a data pipeline issue that requires immediate attention.",
-        dashboard="http://localhost:8082",
-        runbook="Check Airflow UI → DAG Runs → Filter by 'failed' status",
-    ),
-    AlertRule(
-        "PipelineSLOViolated", "warning", 60, "⚠️ Pipeline SLO Violated — DAG runtime exceeds 5 minutes",
-        "A DAG run has exceeded the 5-minute SLO threshold.\n"
-        "Average duration: {value}s\n"
-        "This indicates the data pipeline is slower than expected.\n"
-        "Review dbt model performance or database query optimization.",
-        dashboard="http://localhost:8082",
-    ),
-    AlertRule(
-        "AirflowSchedulerDown", "critical", 120, "🔴 Airflow Scheduler Unreachable",
-        "The StatsD exporter is not receiving metrics from Airflow.\n"
-        "The scheduler may be down or unresponsive.\n"
-        "Check: docker logs gov-airflow-scheduler",
-    ),
-    AlertRule(
-        "HighDagTaskFailureRate", "warning", 300, "⚠️ High Task Failure Rate (>20%)",
-        "More than 20% of Airflow tasks are failing in the last 15 minutes.\n"
-        "Current failure rate: {value}%\n"
-        "Review failing tasks in the Airflow UI.",
-    ),
+    AlertRule("AirflowDagFailed", "critical", 0, "Failed runs of a DAG",
+              "The count of failed runs grew by {value} within five minutes."),
+    AlertRule("PipelineSLOViolated", "warning", 60, "Slow runs of a DAG",
+              "Its successful runs last {value} s on average, where 300 s are allowed."),
+    AlertRule("AirflowSchedulerDown", "critical", 120, "No metrics from an exporter",
+              "Every scrape since then has failed, so nothing is known about its scheduler."),
+    AlertRule("HighDagTaskFailureRate", "warning", 300, "Many failed tasks",
+              "Of the tasks that ended within 15 minutes, {value} % failed, where 20 % are allowed."),
 )
 
 TEAM = "data-engineering"
@@ -88,11 +69,8 @@ ROUTES: tuple[Route, ...] = (
 
 CHANNEL = "#data-platform-alerts"
 
-# Link buttons per receiver: (text, url).
-BUTTONS: dict[str, tuple[tuple[str, str], ...]] = {
-    "slack-critical": (("🚨 View in Airflow", "http://localhost:8082"), ("📊 Prometheus", "http://localhost:9095")),
-    "slack-alerts": (("🔍 View in Airflow", "http://localhost:8082"), ("📊 Prometheus", "http://localhost:9095")),
-}
+# The link buttons of a message (text, address), unless the caller names others.
+LINKS: tuple[tuple[str, str], ...] = (("Runs", "https://runs.example.org"), ("Metrics", "https://metrics.example.org"))
 
 BREACH_COLUMNS = ["alertname", "instance", "dag_id", "tick", "value"]
 EPISODE_KEY = ["alertname", "instance", "dag_id"]
@@ -279,25 +257,22 @@ def _value_text(alertname: Column, value: Column) -> Column:
 
 
 def alert_block(resolved: Column) -> Column:
-    """One alert's text block, in the message template's layout."""
-    desc = F.replace(F.col("description"), F.lit("{value}"), _value_text(F.col("alertname"), F.col("value")))
-    lines = F.concat_ws(
+    """One alert's lines in a message; those that it has no value for are left out."""
+    about = F.concat_ws(", ", "severity", "project", "instance", "dag_id")
+    named = lambda name, value: F.concat(F.lit(f"{name}: "), value)
+    return F.concat_ws(
         "\n",
-        F.concat(F.lit("*Alert:* "), F.col("summary")),
-        F.concat(F.lit("*Severity:* `"), F.col("severity"), F.lit("`")),
-        F.concat(F.lit("*Project:* "), F.col("project")),
-        F.lit("*Description:*"),
-        desc,
-        F.when(F.col("runbook").isNotNull(), F.concat(F.lit("*Runbook:* "), F.col("runbook"))),
-        F.when(F.col("dashboard").isNotNull(), F.concat(F.lit("*Dashboard:* "), F.col("dashboard"))),
-        F.concat(F.lit("*Started:* "), _fmt_time(F.col("firing_at"))),
-        F.when(resolved, F.concat(F.lit("*Resolved:* "), _fmt_time(F.col("resolved_at")))),
-        F.lit("---"),
+        F.concat(F.col("summary"), F.lit(" ("), about, F.lit(")")),
+        F.replace(F.col("description"), F.lit("{value}"), _value_text(F.col("alertname"), F.col("value"))),
+        named("What to do", F.col("runbook")),
+        named("See", F.col("dashboard")),
+        named("From", _fmt_time(F.col("firing_at"))),
+        F.when(resolved, named("To", _fmt_time(F.col("resolved_at")))),
     )
-    return lines
 
 
-def render_at(eps: DataFrame, instants: DataFrame, group_by: Sequence[str] = ("alertname", "severity")) -> DataFrame:
+def render_at(eps: DataFrame, instants: DataFrame, group_by: Sequence[str] = ("alertname", "severity"),
+              links: Sequence[tuple[str, str]] = LINKS) -> DataFrame:
     """Messages for groups at given instants (``instants``: group keys + ``at``).
 
     A group is firing when a member fires at ``at``, resolved when it has fired
@@ -326,11 +301,10 @@ def render_at(eps: DataFrame, instants: DataFrame, group_by: Sequence[str] = ("a
     color = (F.when(receiver == "slack-critical", F.lit("danger"))
              .when((F.col("_n") > 0) & (F.col("severity") == "critical"), F.lit("danger"))
              .when(F.col("_n") > 0, F.lit("warning")).otherwise(F.lit("good")))
-    text = F.array_join(F.transform(F.col("_blocks"), lambda b: b["_block"]), "\n")
-    buttons = F.create_map(*[x for rcv, bs in BUTTONS.items() for x in (
-        F.lit(rcv), F.array(*[F.struct(F.lit(t).alias("text"), F.lit(u).alias("url")) for t, u in bs]))])
+    text = F.array_join(F.transform(F.col("_blocks"), lambda b: b["_block"]), "\n\n")
+    buttons = F.array(*[F.struct(F.lit(t).alias("text"), F.lit(u).alias("url")) for t, u in links])
     return msgs.select(*gb, "at", receiver.alias("receiver"), status.alias("status"), title.alias("title"),
-                       color.alias("color"), text.alias("text"), F.element_at(buttons, receiver).alias("actions"))
+                       color.alias("color"), text.alias("text"), buttons.alias("actions"))
 
 
 SCHEDULE_SCHEMA = T.StructType([

@@ -2,7 +2,9 @@
 
 Panel parameters default to the dashboard's: 5-minute rates at 60 s ticks,
 1-hour counts at 5-minute ticks, over 2026-11-30 06:00–18:00 UTC, and a
-1,000-line limit for line panels.
+1,000-line limit for line panels. With ``store``, the folder that
+``store_container_logs`` writes, they read the stored lines of the days they
+show; without it they collect the lines from the raw rows first.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ def ingest_container_logs(spark: SparkSession, root: str) -> DataFrame:
     return L.kept_lines(collected(spark, root))
 
 
+def panel_lines(spark: SparkSession, root: str, store: str | None) -> DataFrame:
+    return spark.read.parquet(store) if store else ingest_container_logs(spark, root)
+
+
 def store_container_logs(raw: DataFrame, path: str) -> dict[str, int]:
     """Write kept lines to ``path`` partitioned by UTC day; return drop counts by reason.
 
@@ -64,12 +70,6 @@ def drop_debug_logs(spark: SparkSession, root: str) -> DataFrame:
     return levels.where(~L.is_debug(F.col("level")))
 
 
-def debug_drop_count(spark: SparkSession, root: str) -> DataFrame:
-    levels = detect_log_level(spark, root)
-    return levels.where(L.is_debug(F.col("level"))).agg(F.count(F.lit(1)).alias("dropped")) \
-        .select(F.lit(L.DROP_REASON_DEBUG).alias("reason"), "dropped")
-
-
 def reject_old_logs(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "raw_logs")
     env = L.with_envelope(raw, ["seq"])
@@ -78,46 +78,46 @@ def reject_old_logs(spark: SparkSession, root: str) -> DataFrame:
     return parsed.where(~L.is_stale(F.col("ts"), F.col("arrived_at"))).select("seq", "ts", "arrived_at")
 
 
-def select_logs(spark: SparkSession, root: str) -> DataFrame:
-    return L.select_logs(ingest_container_logs(spark, root), equals={"project": "project-a"},
-                         matches={"service": "kafka.*"}, start=LAST_HOUR_START, end=WINDOW_END)
+def select_logs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return L.select_logs(panel_lines(spark, root, store), equals={"project": "project-a"}, matches={"service": "kafka.*"},
+                         start=LAST_HOUR_START, end=WINDOW_END).select(*L.STORED_COLUMNS)
 
 
-def log_count_over_time(spark: SparkSession, root: str) -> DataFrame:
-    return L.count_over_time(ingest_container_logs(spark, root), ["container"], 300, 60, WINDOW_START, WINDOW_END)
+def log_count_over_time(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return L.count_over_time(panel_lines(spark, root, store), ["container"], 300, 60, WINDOW_START, WINDOW_END)
 
 
-def log_rate(spark: SparkSession, root: str) -> DataFrame:
-    return L.log_rate(ingest_container_logs(spark, root), ["container"], 300, 60, WINDOW_START, WINDOW_END)
+def log_rate(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return L.log_rate(panel_lines(spark, root, store), ["container"], 300, 60, WINDOW_START, WINDOW_END)
 
 
-def log_volume_by_project(spark: SparkSession, root: str) -> DataFrame:
-    logs = ingest_container_logs(spark, root).where(F.col("project").isNotNull())
+def log_volume_by_project(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    logs = panel_lines(spark, root, store).where(F.col("project").isNotNull())
     return L.log_rate(logs, ["project"], 300, 60, WINDOW_START, WINDOW_END)
 
 
-def error_rate_by_service(spark: SparkSession, root: str) -> DataFrame:
-    logs = ingest_container_logs(spark, root).where(F.col("level") == "ERROR")
+def error_rate_by_service(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    logs = panel_lines(spark, root, store).where(F.col("level") == "ERROR")
     return L.log_rate(logs, ["service"], 300, 60, WINDOW_START, WINDOW_END, name="errors_per_second")
 
 
-def error_stream(spark: SparkSession, root: str) -> DataFrame:
-    return L.error_stream(ingest_container_logs(spark, root), LAST_HOUR_START, WINDOW_END)
+def error_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return L.error_stream(panel_lines(spark, root, store), LAST_HOUR_START, WINDOW_END)
 
 
-def container_tail(spark: SparkSession, root: str) -> DataFrame:
-    return L.container_tail(ingest_container_logs(spark, root), LAST_HOUR_START, WINDOW_END)
+def container_tail(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return L.container_tail(panel_lines(spark, root, store), LAST_HOUR_START, WINDOW_END)
 
 
-def level_distribution(spark: SparkSession, root: str) -> DataFrame:
-    logs = ingest_container_logs(spark, root).where(F.col("project").isNotNull())
+def level_distribution(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    logs = panel_lines(spark, root, store).where(F.col("project").isNotNull())
     return L.count_over_time(logs, ["level"], 3600, 300, WINDOW_START, WINDOW_END)
 
 
-def top_containers(spark: SparkSession, root: str) -> DataFrame:
-    logs = ingest_container_logs(spark, root).where(F.col("project").isNotNull())
+def top_containers(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    logs = panel_lines(spark, root, store).where(F.col("project").isNotNull())
     return L.top_containers(logs, 3600, 300, WINDOW_START, WINDOW_END)
 
 
-def log_label_values(spark: SparkSession, root: str) -> DataFrame:
-    return L.label_values(ingest_container_logs(spark, root), ["project-a"])
+def log_label_values(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return L.label_values(panel_lines(spark, root, store), ["project-a"])

@@ -23,12 +23,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in TABLES:
         reader = reader.schema(TABLES[name])
     return reader.parquet(table_path(root, name))
-
-
-def read_source(spark: SparkSession, spec: str | DataFrame, root: str | None = None) -> DataFrame:
-    """Resolve a source spec: a DataFrame, a registered table/view name, or a name under ``root``."""
-    if isinstance(spec, DataFrame):
-        return spec
-    if root is not None:
-        return read_table(spark, root, spec)
-    return spark.table(spec)

@@ -3,14 +3,14 @@
 Collector: a stateless stream from the landed log files (explicit schema)
 through the same row-local collector as the batch job into a day-partitioned
 Parquet sink. The file sink and the checkpoint give exactly-once output across
-restarts; drop counts by reason are observed per micro-batch.
-
-Rates: a stateful count per (container, 60 s bucket) with an event-time
-watermark wider than the 168 h age limit, so only that limit ever rejects a
-late line. Each micro-batch writes the updated bucket counts under its batch
-id (re-running a batch overwrites its own partition) and publishes the top 10
-containers for the ticks it touched. The current count of a bucket is its
-latest update; trailing-range counts are sums of bucket counts.
+restarts. A second stream counts the dropped lines by reason.
+
+Rates: every micro-batch counts its lines per (container, 60 s bucket) and
+writes these counts under its batch id, so a repeated batch replaces its own
+rows. The count of a bucket is the sum over all batches. Nothing waits for or
+forgets event time, so a line counts however late it comes, and one dated far
+ahead makes no other line late. Each batch also publishes the top 10 containers
+for the ticks it touched.
 """
 
 from __future__ import annotations
@@ -21,26 +21,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.ticks import US, from_micros, micros, to_micros
+from tillwatch.functions.ticks import US, ceil_to_step, from_micros, micros, to_micros
 from tillwatch.operators import logs as L
 from tillwatch.sources.schemas import RAW_LOGS
 
 STORED_SCHEMA = "seq bigint, ts timestamp, container string, project string, service string, " \
                 "compose_project string, compose_service string, stream string, level string, line string, day date"
 BUCKET_S = 60
-WATERMARK = "192 hours"
 RANGES_S = (300, 3600)
 
 
 def collector_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
     raw = spark.readStream.schema(RAW_LOGS).option("maxFilesPerTrigger", max_files).parquet(landing)
-    lines = L.collect_lines(raw)
-    lines = lines.observe(
-        "log_drops",
-        F.count_if(F.col("drop_reason") == L.DROP_REASON_DEBUG).alias(L.DROP_REASON_DEBUG),
-        F.count_if(F.col("drop_reason") == L.DROP_REASON_OLD).alias(L.DROP_REASON_OLD),
-    )
-    return L.kept_lines(lines).withColumn("day", F.to_date("ts"))
+    return L.kept_lines(L.collect_lines(raw)).withColumn("day", F.to_date("ts"))
 
 
 def start_collector(spark: SparkSession, landing: str, sink: str, checkpoint: str,
@@ -52,23 +45,33 @@ def start_collector(spark: SparkSession, landing: str, sink: str, checkpoint: st
     return writer.start()
 
 
-def dropped_by_reason(query: StreamingQuery) -> dict[str, int]:
-    """Drop counts summed over the progress reports the query still holds."""
-    totals: dict[str, int] = {}
-    for p in query.recentProgress:
-        row = (p.observedMetrics or {}).get("log_drops")
-        for k, v in (row.asDict() if row is not None else {}).items():
-            totals[k] = totals.get(k, 0) + int(v)
-    return totals
+def write_batch(rows: DataFrame, batch_id: int, path: str, *by: str) -> None:
+    """Write a micro-batch's rows under its id; a repeated batch replaces its own rows."""
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*by, "batch_id").parquet(path))
 
 
-def bucket_stream(spark: SparkSession, stored: str) -> DataFrame:
-    """Stateful per-(container, bucket) counts from the stored lines, watermarked on event time."""
-    logs = spark.readStream.schema(STORED_SCHEMA).parquet(stored)
-    shifted = logs.withColumn("_ts", F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")).withWatermark("_ts", WATERMARK)
-    return shifted.groupBy("container", F.window("_ts", f"{BUCKET_S} seconds")).agg(
-        F.count(F.lit(1)).alias("line_count")).select(
-        "container", micros(F.col("window.end")).alias("bucket_us"), "line_count")
+def start_drop_counts(spark: SparkSession, landing: str, counts: str, checkpoint: str, available_now: bool = True,
+                      interval: str = "1 minute") -> StreamingQuery:
+    """Count the lines that the collector drops from ``landing``, by reason, into ``counts``.
+
+    Counts are kept for each batch, so they outlive a restart; ``dropped_by_reason`` adds them up.
+    """
+    raw = spark.readStream.schema(RAW_LOGS).parquet(landing)
+    writer = raw.writeStream.foreachBatch(lambda batch, i: write_batch(L.drop_counts(L.collect_lines(batch)), i, counts))
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
+
+
+def dropped_by_reason(spark: SparkSession, counts: str) -> DataFrame:
+    stored = spark.read.schema("drop_reason string, dropped long, batch_id long").parquet(counts)
+    return stored.groupBy("drop_reason").agg(F.sum("dropped").alias("dropped"))
+
+
+def bucket_counts(lines: DataFrame) -> DataFrame:
+    """Lines per container and bucket; a bucket ends at ``bucket_us`` and includes that instant."""
+    bucket = ceil_to_step(micros(F.col("ts")), BUCKET_S * US)
+    return lines.groupBy("container", bucket.alias("bucket_us")).agg(F.count(F.lit(1)).alias("line_count"))
 
 
 def _expand(buckets: DataFrame, range_s: int, step_s: int) -> DataFrame:
@@ -79,7 +82,7 @@ def _expand(buckets: DataFrame, range_s: int, step_s: int) -> DataFrame:
 
 
 def current_buckets(updates: DataFrame) -> DataFrame:
-    return updates.groupBy("container", "bucket_us").agg(F.max_by("line_count", "batch_id").alias("line_count"))
+    return updates.groupBy("container", "bucket_us").agg(F.sum("line_count").alias("line_count"))
 
 
 def rates_from_buckets(buckets: DataFrame, start: dt.datetime, end: dt.datetime, step_s: int = 60) -> DataFrame:
@@ -96,32 +99,32 @@ def rates_from_buckets(buckets: DataFrame, start: dt.datetime, end: dt.datetime,
 def start_rates(spark: SparkSession, stored: str, updates_path: str, top_path: str, checkpoint: str,
                 start: dt.datetime, end: dt.datetime, available_now: bool = True) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("batch_id", F.lit(batch_id)).persist()
+        b = bucket_counts(batch).persist()
         try:
             _publish(b, batch_id)
         finally:
             b.unpersist()
 
     def _publish(b: DataFrame, batch_id: int) -> None:
-        (b.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("batch_id").parquet(updates_path))
+        day = lambda us: F.to_date(from_micros(us))
+        write_batch(b.withColumn("day", day(F.col("bucket_us"))), batch_id, updates_path, "day")
         span = b.agg(F.min("bucket_us").alias("lo"), F.max("bucket_us").alias("hi")).first()
         if span["lo"] is None:
             return
-        hour_us = 3600 * US
         # Only buckets that reach a touched tick are read back.
+        hour_us = 3600 * US
+        lo, hi = F.lit(span["lo"] - hour_us), F.lit(span["hi"] + hour_us)
         nearby = b.sparkSession.read.parquet(updates_path).where(
-            (F.col("bucket_us") > F.lit(span["lo"] - hour_us)) & (F.col("bucket_us") <= F.lit(span["hi"] + hour_us)))
+            F.col("day").between(day(lo), day(hi)) & (F.col("bucket_us") > lo) & (F.col("bucket_us") <= hi))
         hour = rates_from_buckets(current_buckets(nearby), start, end).where(F.col("range_seconds") == 3600)
         ticks = b.select(F.explode(F.sequence(F.col("bucket_us"), F.col("bucket_us") + F.lit(hour_us - BUCKET_S * US),
                                               F.lit(BUCKET_S * US))).alias("_t")).distinct() \
             .select(from_micros(F.col("_t")).alias("tick"))
         w = Window.partitionBy("tick").orderBy(F.col("line_count").desc(), F.col("container").asc())
         top = hour.join(ticks, "tick").withColumn("rank", F.row_number().over(w)).where("rank <= 10")
-        (top.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(top_path))
+        write_batch(top, batch_id, top_path)
 
-    writer = (bucket_stream(spark, stored).writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
+    lines = spark.readStream.schema(STORED_SCHEMA).parquet(stored)
+    writer = lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
