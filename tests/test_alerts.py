@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tillwatch.operators import alerts as A
+from tillwatch.plans import alerts as jobs
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 11, 30, 6, 0, tzinfo=UTC)
@@ -81,3 +84,40 @@ def test_silence_matching(spark):
     ], "silence_id string, matchers map<string,string>, starts_at timestamp, ends_at timestamp")
     out = {r["instance"]: r["silence_ids"] for r in A.apply_silences(eps, sil, "airflow-statsd").collect()}
     assert out == {"i1": ["s1", "s2"], "i2": ["s2"]}
+
+
+def test_routes_follow_the_severity(spark):
+    eps = _episodes(spark, [("X", "critical", "i1", 0, 60), ("Y", "warning", "i2", 0, None), ("Z", "info", "i3", 0, None)])
+    assert {r["alertname"]: tuple(r)[4:] for r in A.route_alerts(eps).collect()} == {
+        "X": ("slack-critical", 10, 300, 3600), "Y": ("slack-alerts", 60, 300, 14400), "Z": ("slack-alerts", 30, 300, 14400)}
+
+
+def test_open_alerts_expire_after_the_timeout(spark):
+    eps = _episodes(spark, [("X", "critical", "i1", 0, 60), ("Y", "warning", "i2", 0, None)])
+    found = {r["alertname"]: _naive(r["resolved_notice_at"]) for r in A.resolve_alerts(eps, END).collect()}
+    assert found == {"X": _naive(T0 + dt.timedelta(seconds=60)), "Y": _naive(END + dt.timedelta(minutes=5))}
+
+
+def test_messages_list_firing_and_resolved_alerts(spark):
+    eps = _episodes(spark, [("X", "critical", "i1", 0, 100), ("X", "critical", "i2", 50, None),
+                            ("Y", "warning", "i3", 0, 100), ("Z", "warning", "i4", 300, None)])
+    instants = eps.select("alertname", "severity").distinct().withColumn("at", F.lit(T0 + dt.timedelta(seconds=200)))
+    found = {r["alertname"]: r for r in A.render_at(eps, instants).collect()}
+    assert {n: (r["receiver"], r["status"], r["title"], r["color"]) for n, r in found.items()} == {
+        "X": ("slack-critical", "firing", "[FIRING:1] X", "danger"), "Y": ("slack-alerts", "resolved", "[RESOLVED] Y", "good")}
+    ended, firing = found["X"]["text"].split("\n\n")
+    assert "i1" in ended and "To: 2026-11-30 06:01:40 UTC" in ended
+    assert "i2" in firing and "From: 2026-11-30 06:00:50 UTC" in firing and "To:" not in firing
+    assert len(found["X"]["actions"]) == 2
+
+
+def test_outbox_takes_each_message_once_and_none_for_muted_or_short_alerts(spark, tmp_path):
+    eps = _episodes(spark, [("X", "critical", "i1", 0, 7200), ("Short", "warning", "i2", 0, 30), ("Y", "warning", "i3", 0, None),
+                            ("Muted", "critical", "i4", 0, 3600)])
+    silences = spark.createDataFrame([("s1", {"instance": "i4"}, T0, T0 + dt.timedelta(hours=1))],
+                                     "silence_id string, matchers map<string,string>, starts_at timestamp, ends_at timestamp")
+    for _ in range(2):
+        jobs.write_outbox(jobs.outbox_messages(eps, silences, END), str(tmp_path / "outbox"))
+    found = spark.read.parquet(str(tmp_path / "outbox")).collect()
+    assert {r["title"].split()[-1] for r in found} == {"X", "Y"} and len({r["id"] for r in found}) == len(found)
+    assert all((r["reason"] == "resolved") == (r["status"] == "resolved") for r in found)

@@ -40,17 +40,14 @@ def harvest(scans: DataFrame) -> DataFrame:
 
 
 def document(catalog: DataFrame, docs: DataFrame) -> DataFrame:
-    """Catalog rows with the declared description and tests of the matching model column.
-
-    The docs table is a fixed, small spec and is broadcast.
-    """
+    """Catalog rows with the declared description and tests of the matching model column."""
     schema_of = F.create_map(*[x for kv in MODEL_SCHEMAS.items() for x in map(F.lit, kv)])
     d = docs.select(F.col("model").alias("_model"), F.col("column_name").alias("_col"),
                     F.col("description").alias("declared_description"), F.col("tests").alias("declared_tests"),
                     F.element_at(schema_of, F.col("model")).alias("_schema"))
     cond = ((F.col("table_name") == F.col("_model")) & (F.col("column_name") == F.col("_col"))
             & F.col("service").startswith(DOCUMENTED_SERVICE_PREFIX) & (F.col("schema_name") == F.col("_schema")))
-    return catalog.join(F.broadcast(d), cond, "left").select(*CATALOG_COLUMNS, "declared_description", "declared_tests")
+    return catalog.join(d, cond, "left").select(*CATALOG_COLUMNS, "declared_description", "declared_tests")
 
 
 def changes(scans: DataFrame) -> DataFrame:

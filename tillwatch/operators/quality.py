@@ -61,18 +61,19 @@ def find_unexpected_values(raw: DataFrame, accepted: Mapping[str, Sequence[str]]
 def find_duplicate_ids(raw: DataFrame, key: str = "transaction_id", ignore: Sequence[str] = ("insert_time",)) -> DataFrame:
     """Ids held by several rows, and whether those rows conflict beyond ``ignore``.
 
-    One grouped aggregate on the id, combined map-side: the row count plus the
-    smallest and largest struct of the other columns. The rows agree exactly when
-    both extremes are equal (struct ordering treats two nulls as equal), so no row
-    set is ever collected per id.
+    Only ids are shuffled to find the repeated ones, and then the rows of these are
+    compared: they agree exactly when the smallest and the largest struct of their other
+    columns are equal (struct ordering treats two nulls as equal), so no row set is ever
+    collected per id.
     """
     others = [c for c in raw.columns if c != key and c not in ignore]
     payload = F.struct(*[F.col(c) for c in others])
+    known = raw.where(F.col(key).isNotNull())
+    repeated = known.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
     return (
-        raw.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("row_count"), F.min(payload).alias("_lo"), F.max(payload).alias("_hi"))
-        .where("row_count > 1")
+        known.join(repeated, key)
+        .groupBy(key, "row_count")
+        .agg(F.min(payload).alias("_lo"), F.max(payload).alias("_hi"))
         .select(key, "row_count", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"))
     )
 
