@@ -51,12 +51,12 @@ class ByteBpe(dict):
         self.doubled = re.compile(r" \s").search
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.rank.items():
-            self.automaton.add_word(token.decode("latin-1"), rank)
+            self.automaton.add_word(token.decode("latin-1"), (len(token) - 1, rank))
         self.automaton.make_automaton()
         self.length = {rank: len(token) for token, rank in self.rank.items()}
         #: The longest token that is a shorter prefix of each token, or None for single bytes.
         self.shorter = {rank: next((self.rank[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.rank), None) for token, rank in self.rank.items()}
-        self.pairs: dict[int, bool] = {}
+        self.followers: dict[int, int | None] = {}
         self.split: dict[bytes, tuple[bytes, bytes]] = {}
 
     def encode(self, text: str) -> np.ndarray:
@@ -78,33 +78,40 @@ class ByteBpe(dict):
 
     def backtrack(self, piece: bytes) -> list[int]:
         """The ids of one match, from the longest tokens and shorter ones where neighbours don't fit."""
-        length, shorter, pairs = self.length, self.shorter, self.pairs
+        length, shorter, followers = self.length, self.shorter, self.followers
         longest = [0] * len(piece)
-        for end, token in self.automaton.iter(piece.decode("latin-1")):
-            longest[end - length[token] + 1] = token  # ends only grow, and so do the tokens at a start
+        for end, (before, token) in self.automaton.iter(piece.decode("latin-1")):
+            longest[end - before] = token  # ends only grow, and so do the tokens at a start
         dead: set[int] = set()  # places from which nothing led on
         out: list[int] = []
         at, token = 0, longest[0]
         while True:
-            end = at + length[token]
-            if end not in dead:
-                fit = True
-                if out and (fit := pairs.get(pair := out[-1] << 32 | token)) is None:
-                    if len(pairs) > KEPT_PAIRS:
-                        pairs.clear()
-                    fit = pairs[pair] = self.stay_apart(self.token[out[-1]], self.token[token])
-                if fit:
-                    out.append(token)
-                    if end == len(piece):
-                        return out
-                    at, token = end, longest[end]
-                    continue
-            token = shorter[token]
-            while token is None:  # no token fits here: go back, and try a shorter one there
+            if out and token is not None:
+                pair = out[-1] << 32 | token
+                if (token := followers.get(pair, -1)) == -1:
+                    token = self.follower(pair)
+            if token is None:  # no token fits here: go back, and try a shorter one there
                 dead.add(at)
                 token = out.pop()
                 at -= length[token]
                 token = shorter[token]
+            elif (end := at + length[token]) in dead:
+                token = shorter[token]
+            else:
+                out.append(token)
+                if end == len(piece):
+                    return out
+                at, token = end, longest[end]
+
+    def follower(self, pair: int) -> int | None:
+        """The longest token that may follow the first of a pair: the second, or one that it starts with."""
+        if len(self.followers) > KEPT_PAIRS:
+            self.followers.clear()
+        left, token = self.token[pair >> 32], pair & 0xFFFFFFFF
+        while token is not None and not self.stay_apart(left, self.token[token]):
+            token = self.shorter[token]
+        self.followers[pair] = token
+        return token
 
     def stay_apart(self, left: bytes, right: bytes) -> bool:
         """Undo the merges next to the border, the last one first, and look for one across it.
