@@ -223,23 +223,27 @@ def alert_labels(eps: DataFrame, job: str) -> Column:
         .otherwise(base)
 
 
+#: Labels with few values, each on many alerts.
+SHARED_LABELS = ("alertname", "job", "project", "severity", "team")
+
+
 def apply_silences(eps: DataFrame, silences: DataFrame, job: str) -> DataFrame:
     """Fired episodes with the ids of active silences whose equality matchers all hold.
 
-    Matchers and alert labels are exploded to (key, value) pairs and equi-joined,
-    so only label-compatible (alert, silence) pairs ever meet; a silence matches
-    when all of its matchers were hit and firing_at lies in [starts_at, ends_at).
+    A silence is joined to alerts by one of its matchers, if possible one on a label that few
+    alerts share; its other matchers are then compared for these alerts only. It is active if
+    firing_at lies in [starts_at, ends_at).
     """
     fired = eps.where(F.col("firing_at").isNotNull()).select(*EPISODE_KEY, "firing_at", "severity", "team", "project")
-    alerts = fired.select(*EPISODE_KEY, "firing_at", F.explode(alert_labels(fired, job)).alias("key", "value"))
+    alerts = fired.select(*EPISODE_KEY, "firing_at", alert_labels(fired, job).alias("labels")).select("*", F.explode("labels").alias("key", "value"))
+    rarest = F.array_min(F.transform(F.map_entries("matchers"), lambda m: F.struct(
+        m["key"].isin(*SHARED_LABELS).alias("shared"), m["key"].alias("key"), m["value"].alias("value"))))
     sil = silences.where((F.size("matchers") > 0) & (F.col("starts_at") <= F.col("ends_at"))).select(
-        "silence_id", "starts_at", "ends_at", F.size("matchers").alias("_n"),
-        F.explode("matchers").alias("key", "value"))
-    hits = alerts.join(sil, ["key", "value"]).where(
-        (F.col("starts_at") <= F.col("firing_at")) & (F.col("firing_at") < F.col("ends_at")))
-    matched = hits.groupBy(*EPISODE_KEY, "firing_at", "silence_id").agg(
-        F.count(F.lit(1)).alias("_hits"), F.first("_n").alias("_n")).where(F.col("_hits") == F.col("_n"))
-    ids = matched.groupBy(*EPISODE_KEY, "firing_at").agg(F.sort_array(F.collect_list("silence_id")).alias("silence_ids"))
+        "silence_id", "starts_at", "ends_at", "matchers", rarest.alias("m")).select("*", "m.key", "m.value").drop("m")
+    matched = alerts.join(sil, ["key", "value"]).where(
+        (F.col("starts_at") <= F.col("firing_at")) & (F.col("firing_at") < F.col("ends_at"))
+        & F.forall(F.map_entries("matchers"), lambda m: F.col("labels")[m["key"]] == m["value"]))
+    ids = matched.groupBy(*EPISODE_KEY, "firing_at").agg(F.sort_array(F.collect_set("silence_id")).alias("silence_ids"))
     out = fired.alias("a").join(ids.alias("b"), [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in EPISODE_KEY]
                                 + [F.col("a.firing_at") == F.col("b.firing_at")], "left")
     silence_ids = F.coalesce(F.col("b.silence_ids"), F.array().cast("array<string>"))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import catalog as C
 from tillwatch.operators import lineage as G
-from tillwatch.session import shared_dir
+from tillwatch.session import shared_dir, work_dir
+from tillwatch.sources.sinks import append_missing, materialize_table
 from tillwatch.sources.tables import read_table
 
 SEARCH_QUERY = "doanh thu region"
 SEARCH_K = 20
+CATALOG_COMMENT = "Columns of every service's latest scan, with declared docs and what changed since the scan before."
 
 
 def harvest_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -26,16 +28,18 @@ def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     return C.changes(read_table(spark, root, "catalog_scans"))
 
 
-def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return C.refreshed(document_catalog(spark, root), catalog_changes(spark, root))
+def refresh_catalog(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Replace table ``column_catalog`` by the current columns; returns its rows.
 
-
-def publish_catalog(spark: SparkSession, root: str, catalog_path: str, change_log_path: str) -> None:
-    """Replace the catalog table with the current rows and append this scan's changes to the log."""
-    current = refresh_catalog(spark, root).checkpoint(eager=True)
-    current.write.mode("overwrite").parquet(catalog_path)
-    diff = catalog_changes(spark, root).withColumn("logged_at", F.current_timestamp())
-    diff.write.mode("append").parquet(change_log_path)
+    Changes since the scan before are appended to the log in ``changes`` under ``location``, with
+    the id of the scan that found them. Running the job again for the same scan logs nothing new.
+    """
+    place = location or work_dir(spark, "catalog")
+    newest = C.ranked_scans(read_table(spark, root, "catalog_scans")).where("scan_rank = 1").select("service", "scan_id")
+    diff = catalog_changes(spark, root).join(newest, "service").checkpoint(eager=True)
+    append_missing(diff, f"{place}/changes")
+    current = C.refreshed(document_catalog(spark, root), diff)
+    return materialize_table(current, "column_catalog", f"{place}/columns", CATALOG_COMMENT)
 
 
 def search_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 from tillwatch.operators import quality, retail
 from tillwatch.operators.quality import ColumnTest
 from tillwatch.session import work_dir
-from tillwatch.sources.sinks import materialize_table, materialize_view
+from tillwatch.sources.sinks import materialize_view
 from tillwatch.sources.tables import read_table
-from tillwatch.plans.retail import PRODUCT_MART_COMMENT, REGION_MART_COMMENT
+from tillwatch.plans.retail import build_product_mart, build_region_mart
 
 LAYERS = ("source", "staging", "mart")
 
@@ -95,12 +95,8 @@ def gated_publish(spark: SparkSession, root: str, mart_location: str) -> list[tu
     if stg_failed:
         return [("staging", "fail", stg_failed), ("mart", "skipped", None)]
     marts = {
-        "mart_sales_by_region": materialize_table(
-            retail.sales_by_region(stg), "mart_sales_by_region", f"{mart_location}/mart_sales_by_region",
-            REGION_MART_COMMENT),
-        "mart_product_performance": materialize_table(
-            retail.product_performance(stg), "mart_product_performance",
-            f"{mart_location}/mart_product_performance", PRODUCT_MART_COMMENT),
+        "mart_sales_by_region": build_region_mart(stg, mart_location),
+        "mart_product_performance": build_product_mart(stg, mart_location),
     }
     mart_tests = [t for t in tests if t.layer == "mart"]
     mart_failed = _suite(marts, mart_tests).where("status = 'fail'").count()

@@ -25,27 +25,23 @@ def stage_pos_transactions(spark: SparkSession, root: str) -> DataFrame:
     return materialize_view(staged(spark, root), "stg_pos_transactions")
 
 
-def sales_by_region_mart(spark: SparkSession, root: str) -> DataFrame:
-    return retail.sales_by_region(staged(spark, root))
-
-
-def product_performance_mart(spark: SparkSession, root: str) -> DataFrame:
-    return retail.product_performance(staged(spark, root))
-
-
-def publish_marts(spark: SparkSession, root: str, location: str | None = None) -> dict[str, DataFrame]:
-    """Rebuild both mart tables in full, with their table comments."""
-    base = location or work_dir(spark, "marts")
-    stg = stage_pos_transactions(spark, root)
-    return {
-        "mart_sales_by_region": materialize_table(
-            retail.sales_by_region(stg), "mart_sales_by_region", f"{base}/mart_sales_by_region", REGION_MART_COMMENT
-        ),
-        "mart_product_performance": materialize_table(
-            retail.product_performance(stg), "mart_product_performance", f"{base}/mart_product_performance",
-            PRODUCT_MART_COMMENT,
-        ),
-    }
+def build_region_mart(stg: DataFrame, location: str) -> DataFrame:
+    return materialize_table(retail.sales_by_region(stg), "mart_sales_by_region", f"{location}/mart_sales_by_region", REGION_MART_COMMENT)
+
+
+def build_product_mart(stg: DataFrame, location: str) -> DataFrame:
+    return materialize_table(
+        retail.product_performance(stg), "mart_product_performance", f"{location}/mart_product_performance", PRODUCT_MART_COMMENT)
+
+
+def sales_by_region_mart(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Rebuild table ``mart_sales_by_region`` in full; returns its rows."""
+    return build_region_mart(staged(spark, root), location or work_dir(spark, "marts"))
+
+
+def product_performance_mart(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Rebuild table ``mart_product_performance`` in full; returns its rows."""
+    return build_product_mart(staged(spark, root), location or work_dir(spark, "marts"))
 
 
 def reconcile_mart_totals(spark: SparkSession, root: str) -> DataFrame:

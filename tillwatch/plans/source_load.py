@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from tillwatch.operators import source_load
 from tillwatch.operators.source_load import DEFAULT_LOAD_TIME
 from tillwatch.sources.schemas import POS_ARRIVALS, POS_COLUMNS, POS_TRANSACTIONS
-from tillwatch.sources.sinks import append_new
+from tillwatch.sources.sinks import append_missing, append_new, materialize_table, table_comment
 from tillwatch.sources.tables import read_table
 
 
@@ -45,7 +45,7 @@ def append_arrivals(spark: SparkSession, target_path: str, arrivals_path: str, q
     """
     target = spark.read.schema(POS_TRANSACTIONS).parquet(target_path)
     conformed = source_load.conform_arrivals(spark.read.schema(POS_ARRIVALS).parquet(arrivals_path), load_time)
-    conformed.where(F.size("conform_errors") > 0).write.mode("append").parquet(quarantine_path)
+    append_missing(conformed.where(F.size("conform_errors") > 0), quarantine_path)
     fresh = new_rows(target, conformed).checkpoint(eager=True)
     fresh.write.mode("append").parquet(target_path)
     return fresh.count()
@@ -55,15 +55,13 @@ def backfill_total_amount(spark: SparkSession, root: str) -> DataFrame:
     return source_load.backfill_total_amount(read_table(spark, root, "pos_transactions"))
 
 
-def rewrite_backfilled(spark: SparkSession, table_path: str) -> None:
-    """Rewrite the source table at ``table_path`` with repaired amounts.
+def rewrite_backfilled(spark: SparkSession, table: str, location: str) -> DataFrame:
+    """Replace the source table named ``table`` by one with repaired amounts, under ``location``.
 
-    The repaired rows are first checkpointed to the shared folder, which cuts the
-    plan's dependency on the files about to be replaced; the overwrite then
-    replaces the table by one committed job.
+    The name moves to the new files once they are complete, so a failure leaves the old table.
     """
-    fixed = source_load.backfill_total_amount(spark.read.schema(POS_TRANSACTIONS).parquet(table_path))
-    fixed.checkpoint(eager=True).write.mode("overwrite").parquet(table_path)
+    fixed = source_load.backfill_total_amount(spark.table(table))
+    return materialize_table(fixed, table, location, table_comment(spark, table))
 
 
 def enforce_source_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +73,8 @@ def load_with_constraints(raw: DataFrame, target_path: str, quarantine_path: str
 
     With ``strict`` the load fails before writing anything when a row violates;
     otherwise clean rows are appended and violating rows go to quarantine. Rows whose
-    id the target already holds are left out, so a load that is run again adds none.
+    id the target already holds are left out, so a load that is run again adds none, and
+    quarantines none twice.
     Returns the number of violating rows.
     """
     tagged = source_load.tag_constraint_violations(raw).checkpoint(eager=True)
@@ -83,7 +82,7 @@ def load_with_constraints(raw: DataFrame, target_path: str, quarantine_path: str
     n_bad = bad.count()
     if strict and n_bad:
         raise ConstraintViolation(f"{n_bad} rows break source constraints")
-    bad.write.mode("append").parquet(quarantine_path)
+    append_missing(bad, quarantine_path)
     clean = tagged.where(F.size("reasons") == 0).select(*POS_COLUMNS)
     try:
         known = raw.sparkSession.read.schema(POS_TRANSACTIONS).parquet(target_path).select("transaction_id")

@@ -41,9 +41,3 @@ def load_seed(spark: SparkSession, path: str, schema: T.StructType, empty_lists:
         else:
             cols.append(F.col(f.name))
     return raw.select(*cols)
-
-
-def replace_table(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Replace the seed's target table in full."""
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
-    return df.sparkSession.table(name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,20 @@ def write_by_day(df: DataFrame, path: str, ts: str = "ts", mode: str = "append")
        .write.mode(mode).partitionBy("day").parquet(path))
 
 
+def append_missing(rows: DataFrame, path: str) -> int:
+    """Append the rows that the table at ``path`` doesn't hold yet; returns their number.
+
+    Equal rows are told apart by how often they occur, so a job that is run again appends none.
+    """
+    try:
+        rows = rows.exceptAll(rows.sparkSession.read.schema(rows.schema).parquet(path))
+    except AnalysisException:  # the first run makes the table
+        pass
+    fresh = rows.checkpoint(eager=True)
+    fresh.write.mode("append").parquet(path)
+    return fresh.count()
+
+
 def append_new(target: DataFrame, batch: DataFrame, key: str, order_by: str) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is absent from ``target``, first by ``order_by`` per key.
 
