@@ -68,7 +68,8 @@ def test_fingerprints_ignore_order_and_add_up(docs_of, odd_rows):
 def test_benchmark_passages_are_found_with_words_changed(spark, docs_of, odd_rows):
     rng = np.random.default_rng(4)
     word = lambda: "".join(rng.choice(list("abcdefghij"), 6))
-    items = {i: [word() for _ in range(rng.integers(17, 60))] for i in range(40)}
+    items = {i: [word() for _ in range(rng.integers(17, 60))] for i in range(40)} | {40: [word() for _ in range(500)]}
+    held = lambda equal: any(sum(equal[k : k + 13]) >= 0.8 * 13 for k in range(len(equal) - 12)) or sum(equal) >= 0.8 * len(equal)
     rows, want = list(odd_rows), set()
     for i, item in items.items():
         around = [word() for _ in range(30)]
@@ -76,8 +77,10 @@ def test_benchmark_passages_are_found_with_words_changed(spark, docs_of, odd_row
         shifted = item[:9] + [word()] + item[9:]
         half = item[: len(item) // 2]
         rows += [(1000 + i, " ".join(around + item + around).upper()), (2000 + i, ", ".join(around + fifth)), (3000 + i, " ".join(shifted)), (4000 + i, " ".join(around + half + around)), (5000 + i, " ".join(around))]
-        want |= {(1000 + i, i), (3000 + i, i)} | ({(2000 + i, i)} if sum(a == b for a, b in zip(fifth, item)) >= 0.8 * len(item) else set())
+        want |= {(1000 + i, i), (3000 + i, i)} | ({(2000 + i, i)} if held([a == b for a, b in zip(fifth, item)]) else set())
+        want |= {(4000 + i, i)} if held([k < len(half) for k in range(len(item))]) else set()
     benchmark = spark.createDataFrame([*((i, " ".join(item)) for i, item in items.items()), (90, None), (91, ""), (92, "too short")], "item_id long, text string")
     found = decontamination.overlaps(docs_of(rows), benchmark).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in found} == want
+    assert {(r["doc_id"], r["item_id"]) for r in found} == want and (4040, 40) in want
+    assert {r["doc_id"]: r["share"] for r in found}[4040] == 0.5
     assert decontamination.overlaps(docs_of([]), benchmark).count() == 0 == decontamination.overlaps(docs_of(rows), benchmark.limit(0)).count()

@@ -3,7 +3,7 @@
 A seed reads some words of a short window and ignores the others, so that a passage is
 still found where words have been replaced. Seeds of the documents are joined with those
 of the benchmark. Around each hit the passage is then laid over the document and their
-equal words are counted.
+equal words are counted, in every stretch of the passage, so that an excerpt is found too.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ SEEDS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7))
 FILTER_WORDS = 1 << 16
 #: How far a passage may be shifted by words that were put in or left out.
 SHIFT = 8
+#: Neighbouring words of an item that are judged together. Longer excerpts count, however long the item is.
+STRETCH = 13
 
 
 def words(text: str) -> Column:
@@ -36,10 +38,11 @@ def seeds(positions: DataFrame, words_col: str = "words", at: str = "at") -> lis
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
              item_text: str = "text", least: float = 0.8) -> DataFrame:
-    """Documents that hold a benchmark item: their id, ``text_hash``, ``item_id`` and ``share``.
+    """Documents that hold a benchmark item or an excerpt: their id, ``text_hash``, ``item_id`` and ``share``.
 
-    ``share`` is the part of the item's words, ``least`` or more, that stand in the document in
-    their places, where up to eight words may have been put in or left out. There is a row for
+    A document holds an excerpt where ``least`` of 13 neighbouring words of the item, or of all
+    words of a shorter one, stand in it in their places, where up to eight words may have been put
+    in or left out. ``share`` is the part of all the item's words that do. There is a row for
     each document row and item, so copies of a document are all reported. Items of fewer words
     than the shortest window (six) say too little to be looked for. Documents are compared as
     they are, in whole; a null text holds nothing.
@@ -69,7 +72,12 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
         .groupBy("text_hash", "item_id").agg(F.collect_set("shift").alias("shifts"))
     )
     laid = texts.join(hits, "text_hash").join(items, "item_id")
-    equal = lambda near, i, word: F.exists(near, lambda shift: F.get("words", shift + i) == word)
-    share = F.transform("shifts", lambda shift: F.size(F.filter(
-        F.transform("item", lambda word, i: equal(F.filter("shifts", lambda other: F.abs(other - shift) <= SHIFT), i, word)), lambda x: x)) / F.size("item"))
-    return laid.select(F.col("id").alias(id_col), "text_hash", "item_id", F.array_max(share).alias("share")).where(F.col("share") >= least)
+    near = F.transform("shifts", lambda shift: F.filter("shifts", lambda other: F.abs(other - shift) <= SHIFT))
+    equal = F.transform(near, lambda shifts: F.transform(
+        "item", lambda word, i: F.coalesce(F.exists(shifts, lambda shift: F.get("words", shift + i) == word), F.lit(False))))
+    size = F.size("item")
+    share = lambda flags, of: F.size(F.filter(flags, lambda x: x)) / of
+    stretches = F.sequence(F.lit(1), F.greatest(size - STRETCH, F.lit(0)) + 1)
+    excerpt = lambda flags: F.exists(stretches, lambda i: share(F.slice(flags, i, F.lit(STRETCH)), F.least(size, F.lit(STRETCH))) >= least)
+    best = F.array_max(F.transform(equal, lambda flags: F.struct(((share(flags, size) >= least) | excerpt(flags)).alias("held"), share(flags, size).alias("share"))))
+    return laid.select(F.col("id").alias(id_col), "text_hash", "item_id", best.alias("best")).where("best.held").select(id_col, "text_hash", "item_id", "best.share")
