@@ -4,7 +4,8 @@ A suffix array of the whole corpus would fit no machine, and only few suffixes m
 Every window of the least length holds an anchor: the piece of text whose hash is lowest
 in it. Equal windows have equal anchors, so a suffix array is built for the surroundings
 of each anchor by itself, and only where they differ. In it, equal windows lie next to
-each other, and the previous smaller position tells whether a window has occurred before.
+each other and get the same label; the lowest place of a label is the first occurrence.
+Longest earlier matches aren't computed, as only windows of one length are asked for.
 
 Surroundings that are equal as a whole are counted, not compared. So are single windows
 where more surroundings share an anchor than one task should hold.
