@@ -7,11 +7,13 @@ under ``root``. Vocabulary files are read from the folder that TOKENIZER_DIR nam
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import byte_bpe, decontamination, language, quality, repeats, secret_scan, simhash, token_counts
+from tillwatch.llm import byte_bpe, collocations, decontamination, language, packing, quality, repeats, secret_scan, simhash, token_counts
 from tillwatch.llm.rows import held_out
 
 #: Words of a shingle and bits that may differ between near duplicates.
@@ -90,3 +92,20 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, secret_scan.PATTERN_KINDS), hex_digest(listed(F.filter("found", lambda s: s["kind"] != secret_scan.RANDOM))).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations.collocations(read(spark, root, "documents"))
+
+
+@F.arrow_udf("long")
+def ids_checksum(ids: pa.Array) -> pa.Array:
+    """The CRC-32 of token ids as little-endian 32-bit numbers."""
+    return pa.array([zlib.crc32(x.values.to_numpy().astype("<u4")) for x in ids], pa.int64())
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.pack(spark, read(spark, root, "documents"), vocabulary("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", ids_checksum("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
