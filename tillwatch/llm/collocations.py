@@ -7,17 +7,19 @@ dictionary with the number of times that each occurs, and phrases are counted in
 with these numbers as weights. A phrase belongs to the chunk in which it starts; as chunks
 overlap by as many words as a phrase can reach over the border, each is counted once.
 
-Phrases of one word are counted first. A longer one can only be frequent if both phrases
-that are one word shorter are, so the others are left out before Spark adds the counts up.
+Most phrases are rare. So hashes are counted first, phrases of one word before longer ones: a
+phrase can only be frequent if both phrases that are one word shorter are. The phrases
+themselves are then counted for the hashes that occur often enough.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -75,80 +77,93 @@ def dictionary(docs: DataFrame, longest: int, chunk: int, text_col: str, lang_co
     return texts.mapInArrow(run, "lang string, chunk string, own int").groupBy("lang", "chunk", "own").agg(F.count("*").alias("times"))
 
 
-def count_block(rows: list[tuple[str, int, int]], size: int, known: np.ndarray | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Phrases of ``size`` words in chunks (text, own words, times): the phrases, their hashes and weighted counts."""
-    text = "\n".join(chunk for chunk, _, _ in rows).encode()
-    data = np.frombuffer(text, np.uint8)
-    starts, ends = word_bounds(data)
-    lengths = np.fromiter((len(chunk.encode()) for chunk, _, _ in rows), np.int64, len(rows))
-    first_word = np.searchsorted(starts, np.cumsum(lengths + 1) - lengths - 1)
-    own, times = (np.fromiter(column, np.int64, len(rows)) for column in list(zip(*rows))[1:])
-    words = np.diff(np.append(first_word, len(starts)))
-    counted = np.repeat(times, words) * (np.arange(len(starts)) - np.repeat(first_word, words) < np.repeat(own, words))
-
-    piece = np.cumsum(data[starts[1:] - 1] == 10)
-    piece = np.concatenate([[0], piece])
-    at = np.flatnonzero((piece[: len(piece) - size + 1] == piece[size - 1 :]) & (counted[: len(piece) - size + 1] > 0))
-    hashes = Hashes(data)
-    if known is not None:
-        for skip in (0, 1):
-            at = at[is_known(known, hashes.of(starts[at + skip], ends[at + skip + size - 2]))]
-    value = hashes.of(starts[at], ends[at + size - 1])
-    order = np.argsort(value)
-    value = value[order]
-    new = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]])[: len(value)])
-    n = np.add.reduceat(counted[at[order]], new) if len(new) else np.zeros(0, np.int64)
-    at = at[order[new]]
-    return [text[a:b] for a, b in zip(starts[at].tolist(), ends[at + size - 1].tolist())], value[new], n
-
-
-def is_known(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = (hashes % np.uint64(64 * FILTER_WORDS)).astype(np.int64)
-    return (known[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
-
-
-def count_phrases(entries: DataFrame, size: int, known: np.ndarray | None) -> DataFrame:
-    """lang, phrase, hash and f, how often each phrase of ``size`` words occurs."""
-    spark = entries.sparkSession
-    shared = spark.sparkContext.broadcast(known)
-
+class Block:
+    """Some chunks (text, own words, times) of one language, to count phrases in."""
+
+    def __init__(self, lang: str, rows: list[tuple[str, int, int]]):
+        texts = [chunk.encode() for chunk, _, _ in rows]
+        self.text = b"\n".join(texts)
+        data = np.frombuffer(self.text, np.uint8)
+        self.starts, self.ends = word_bounds(data)
+        self.hashes, self.salt = Hashes(data), np.uint64(zlib.crc32(lang.encode()) << 17)
+        lengths, own, times = (np.fromiter(column, np.int64, len(rows)) for column in (map(len, texts), *list(zip(*rows))[1:]))
+        first = np.searchsorted(self.starts, np.cumsum(lengths + 1) - lengths - 1)
+        words = np.diff(np.append(first, len(self.starts)))
+        #: How often a phrase that starts with each word counts: not at all if it is the next chunk's.
+        self.times = np.repeat(times, words) * (np.arange(len(self.starts)) - np.repeat(first, words) < np.repeat(own, words))
+        self.piece = np.concatenate([[0], np.cumsum(data[self.starts[1:] - 1] == 10)])
+
+    def hash(self, at: np.ndarray, size: int) -> np.ndarray:
+        return self.hashes.of(self.starts[at], self.ends[at + size - 1]) + self.salt
+
+    def phrases(self, size: int, known: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct phrases of ``size`` words that may be frequent: where one of each starts, their hashes and counts."""
+        n = len(self.starts) - size + 1
+        at = np.flatnonzero((self.piece[:n] == self.piece[size - 1 :]) & (self.times[:n] > 0)) if n > 0 else np.zeros(0, np.int64)
+        for part, skip in ((size, 0),) if size in known else ((size - 1, 0), (size - 1, 1)):
+            if part in known:
+                place = (self.hash(at + skip, part) % np.uint64(64 * FILTER_WORDS)).astype(np.int64)
+                at = at[(known[part][place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).astype(bool)]
+        value = self.hash(at, size)
+        order = np.argsort(value)
+        at, value = at[order], value[order]
+        new = np.flatnonzero(np.append(True, value[1:] != value[:-1])[: len(value)])
+        return at[new], value[new], np.add.reduceat(self.times[at], new) if len(new) else np.zeros(0, np.int64)
+
+    def read(self, at: np.ndarray, size: int) -> list[bytes]:
+        return [self.text[a:b] for a, b in zip(self.starts[at].tolist(), self.ends[at + size - 1].tolist())]
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Block]]:
+    """The chunks of a task by language, some megabytes at a time."""
+    waiting: dict[str, list] = {}
+    held = 0
+    for batch in batches:
+        for lang, *row in zip(*(column.to_pylist() for column in batch.columns)):
+            waiting.setdefault(lang, []).append(row)
+            held += len(row[0])
+            if held >= BLOCK:
+                yield from ((lang, Block(lang, rows)) for lang, rows in waiting.items())
+                waiting, held = {}, 0
+    yield from ((lang, Block(lang, rows)) for lang, rows in waiting.items())
+
+
+def maybe_frequent(entries: DataFrame, size: int, least: int, known: Broadcast) -> np.ndarray:
+    """A bit for the hash of each phrase of ``size`` words that occurs ``least`` times.
+
+    Only hashes and counts are shuffled. Spark combines the bits, so the driver gets a table of fixed size at most.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(lang: str, rows: list) -> pa.RecordBatch:
-            phrases, hashes, n = count_block(rows, size, shared.value)
-            return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(hashes.view(np.int64)), pa.array(n)], ["lang", "phrase", "hash", "n"])
-
-        waiting: dict[str, list] = {}
-        held = 0
-        for batch in batches:
-            for lang, *row in zip(*(column.to_pylist() for column in batch.columns)):
-                waiting.setdefault(lang, []).append(row)
-                held += len(row[0])
-                if held >= BLOCK:
-                    yield from (result(lang, rows) for lang, rows in waiting.items())
-                    waiting, held = {}, 0
-        yield from (result(lang, rows) for lang, rows in waiting.items())
-
-    found = entries.select("lang", "chunk", "own", "times").mapInArrow(run, "lang string, phrase string, hash long, n long")
-    return found.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("f"))
-
-
-def filter_of(phrases: DataFrame) -> np.ndarray:
-    """A bit for the hash of each phrase. Spark combines them, so the driver gets a table of fixed size at most."""
-    place = F.expr(f"hash & {64 * FILTER_WORDS - 1}")
-    bits = phrases.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow()
-    known = np.zeros(FILTER_WORDS, np.uint64)
-    known[bits["word"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    return known
+        for _, block in blocks(batches):
+            _, hashes, n = block.phrases(size, known.value)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    often = entries.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    word = F.shiftright(F.col("hash").bitwiseAND(F.lit(64 * FILTER_WORDS - 1)), 6).alias("word")
+    bits = often.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow()
+    found = np.zeros(FILTER_WORDS, np.uint64)
+    found[bits["word"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    return found
 
 
 def frequent_phrases(entries: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, phrase, size and f of all phrases up to ``longest`` words that occur ``least`` times."""
-    levels, known = [], None
-    for size in range(1, longest + 1):
-        level = written(count_phrases(entries, size, known).where(F.col("f") >= least))
-        levels.append(level.select("lang", "phrase", F.lit(size).alias("size"), "f"))
-        known = filter_of(level) if size < longest else None
-    return reduce(DataFrame.union, levels)
+    context = entries.sparkSession.sparkContext
+    entries = entries.select("lang", "chunk", "own", "times")
+    known: dict[int, np.ndarray] = {}
+    for size in range(1, longest):
+        known = known | {size: maybe_frequent(entries, size, least, context.broadcast(known))}
+    shared = context.broadcast(known)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, block in blocks(batches):
+            for size in range(1, longest + 1):
+                at, _, n = block.phrases(size, shared.value)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(block.read(at, size), pa.binary()).cast(pa.string()), pa.array([size] * len(n), pa.int32()), pa.array(n)],
+                                                 ["lang", "phrase", "size", "n"])
+
+    found = entries.mapInArrow(run, "lang string, phrase string, size int, n long")
+    return written(found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
 
 
 def collocations(docs: DataFrame, longest: int = 5, least: int = 100, most: int = 2000, share: int = 100, chunk: int = CHUNK, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
