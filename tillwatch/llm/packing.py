@@ -13,10 +13,13 @@ nothing is shuffled and a lost task is simply run again.
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +31,13 @@ from tillwatch.llm.byte_bpe import lists
 from tillwatch.llm.rows import id_and_text, parts, type_of
 
 #: Pieces that wait in a task for others to share a sequence with.
-WAITING = 1024
+WAITING = 512
 #: Tokens that a task gathers before it hands them on.
 TOKENS_AT_ONCE = 1 << 20
+#: Marks that are split off the word before.
+MARKS = (".", ",", ";", ":", "!", "?")
 #: Words whose ids a worker keeps before it starts afresh.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 
 
 class WordIds(dict):
@@ -47,18 +52,57 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed int32."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self) > KEPT_WORDS:
             self.clear()
-        fresh = list(set().union(*split).difference(self))
-        for i in range(0, len(fresh), 10_000):
-            words = fresh[i : i + 10_000]
-            self.update((word, array("i", found.ids).tobytes()) for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+        split = [plain_case(text).replace("\n", " ").split(" ") for text in texts]
+        fresh: set[str] = set()
+        for words in split:
+            fresh.update(compress(words, map(not_, map(self.get, words))))
+        # A mark after a word is a token of its own.
+        marked = [word for word in fresh if word[-1:] in MARKS and as_split(word)[-2:-1].isalnum()]
+        fresh.difference_update(marked)
+        fresh.update(word[:-1] for word in marked)
+        fresh.update(MARKS)
+        self.add([word for word in fresh if word not in self])
+        self.update((word, self[word[:-1]] + self[word[-1]]) for word in marked)
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
+    def add(self, words: list[str]) -> None:
+        """Encodes words, those of letters alone many at a time: each of them ends with its only token that can end one."""
+        letters, others = [], []
+        for word in words:
+            (letters if as_split(word).isalpha() else others).append(word)
+        groups = [letters[i : i + 100] for i in range(0, len(letters), 100)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, np.int32)
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(group):
+                packed = ids.tobytes()
+                self.update(zip(group, (packed[a:b] for a, b in zip([0, *ends], ends))))
+            else:
+                others += group
+        self.update((word, array("i", found.ids).tobytes()) for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)))
+
+
+def as_split(word: str) -> str:
+    """The form in which a tokenizer looks for letters; some letters turn into one and an accent."""
+    return unicodedata.normalize("NFC", word).lower()
+
+
+def plain_case(text: str) -> str:
+    """A text in lower case where that can't depend on the letters around, as the tokenizer would write it."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text.lower()
+
 
 _WORDS: dict[int, WordIds] = {}
 
