@@ -104,31 +104,38 @@ def matched_pairs(a: DataFrame, b: DataFrame, a_name: str, b_name: str) -> DataF
     return left.join(right, ["_k", "tick"])
 
 
-def episodes(breach: DataFrame, rules: DataFrame, step_s: int, end: dt.datetime) -> DataFrame:
-    """Runs of consecutive breached ticks per (alertname, instance, dag_id) with their timings.
+def breach_runs(breach: DataFrame, step_s: int) -> DataFrame:
+    """Runs of neighbouring breached ticks of an alert: its key, ``first`` and ``last`` (ticks since 1970), ``value`` at the last."""
+    b = breach.withColumn("_i", F.floor(micros(F.col("tick")) / F.lit(step_s * US)).cast("long"))
+    w = Window.partitionBy(*EPISODE_KEY).orderBy("_i")
+    b = b.withColumn("_run", F.col("_i") - F.row_number().over(w))
+    return b.groupBy(*EPISODE_KEY, "_run").agg(
+        F.min("_i").alias("first"), F.max("_i").alias("last"), F.max_by("value", "_i").alias("value")).drop("_run")
+
+
+def episodes_of(runs: DataFrame, rules: DataFrame, step_s: int, end: dt.datetime) -> DataFrame:
+    """Each run as an episode with its timings, labels and texts.
 
     firing_at = pending_at + hold when that tick is still in the run; resolved_at
     is the first tick after the run, null when the run reaches ``end``.
     """
     step_us = step_s * US
-    b = breach.withColumn("_i", F.floor(micros(F.col("tick")) / F.lit(step_us)).cast("long"))
-    w = Window.partitionBy("alertname", "instance", "dag_id").orderBy("_i")
-    b = b.withColumn("_run", F.col("_i") - F.row_number().over(w))
-    runs = b.groupBy("alertname", "instance", "dag_id", "_run").agg(
-        F.min("_i").alias("_first"), F.max("_i").alias("_last"), F.max_by("value", "_i").alias("value"))
     runs = runs.join(F.broadcast(rules), "alertname")
-    hold_steps = F.ceil(F.col("hold_s") / F.lit(step_s)).cast("long")
-    end_i = to_micros(end) // step_us
+    fires = F.col("first") + F.ceil(F.col("hold_s") / F.lit(step_s)).cast("long")
     return runs.select(
         "alertname", "severity", "team", "project", "instance", "dag_id",
-        from_micros(F.col("_first") * step_us).alias("pending_at"),
-        F.when(F.col("_first") + hold_steps <= F.col("_last"),
-               from_micros((F.col("_first") + hold_steps) * step_us)).alias("firing_at"),
-        F.when(F.col("_last") < F.lit(end_i), from_micros((F.col("_last") + 1) * step_us)).alias("resolved_at"),
+        from_micros(F.col("first") * step_us).alias("pending_at"),
+        F.when(fires <= F.col("last"), from_micros(fires * step_us)).alias("firing_at"),
+        F.when(F.col("last") < F.lit(to_micros(end) // step_us), from_micros((F.col("last") + 1) * step_us)).alias("resolved_at"),
         "value", "summary", "description", "runbook", "dashboard",
     )
 
 
+def episodes(breach: DataFrame, rules: DataFrame, step_s: int, end: dt.datetime) -> DataFrame:
+    """Runs of consecutive breached ticks per (alertname, instance, dag_id) with their timings."""
+    return episodes_of(breach_runs(breach, step_s), rules, step_s, end)
+
+
 def route_columns(severity: Column, routes: Sequence[Route] = ROUTES) -> dict[str, Column]:
     """First matching route's receiver and timers (the last route is the default)."""
     out: dict[str, Column] = {}
