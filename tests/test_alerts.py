@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from tillwatch.operators import alerts as A
+from tillwatch.operators import notices
 from tillwatch.plans import alerts as jobs
 
 UTC = dt.timezone.utc
@@ -121,3 +123,58 @@ def test_outbox_takes_each_message_once_and_none_for_muted_or_short_alerts(spark
     found = spark.read.parquet(str(tmp_path / "outbox")).collect()
     assert {r["title"].split()[-1] for r in found} == {"X", "Y"} and len({r["id"] for r in found}) == len(found)
     assert all((r["reason"] == "resolved") == (r["status"] == "resolved") for r in found)
+
+
+def test_inhibition_of_many_alerts(spark):
+    rng = random.Random(2)
+    rows = [(rng.choice("XY"), rng.choice(["critical", "warning"]), f"i{i}", (f := 30 * rng.randrange(900)), rng.choice([None, f, f + 30 * rng.randrange(300)])) for i in range(60)]
+    span = lambda f, r: set(range(f, (END - T0).seconds if r is None else r, 30))
+    want = {}
+    for name, severity, instance, f, r in rows:
+        if severity == "warning":
+            own = span(f, r)
+            muted = own & set().union(*(span(*c[3:]) for c in rows if c[0] == name and c[1] == "critical"))
+            want[instance] = (30.0 * len(muted), bool(own) and muted == own)
+    assert {r["instance"]: (r["muted_seconds"], r["inhibited"]) for r in A.inhibit_alerts(_episodes(spark, rows), END).collect()} == want
+
+
+def notices_by_walking(alerts, wait, interval):
+    """Send times of one group's alerts (start, end), by going from check to check."""
+    sent, left = {}, sorted(alerts)
+    while left:
+        check = left[0][0] + wait
+        while any(f <= check < e for f, e in alerts):
+            for a in alerts:
+                if a[0] <= check < a[1] and a not in sent:
+                    sent[a] = [check, None]
+            check += interval
+            for a in sent:
+                if sent[a][1] is None and a[1] <= check:
+                    sent[a][1] = check
+        left = [a for a in left if a[0] > check]
+    return sent
+
+
+def test_notices_of_many_alerts(spark):
+    rng = random.Random(5)
+    rows = [("E", "critical", "a", 0, 60), ("E", "critical", "b", 20, 400)]
+    for name, severity in (("X", "critical"), ("Y", "warning")):
+        times = {(f := 10 * rng.randrange(4200), f + rng.choice([10, 30, 60, 200, 900])) for _ in range(60)}
+        rows += [(name, severity, f"{name}{i}", f, e) for i, (f, e) in enumerate(sorted(times))]
+    want = {}
+    for name, wait in (("E", 10), ("X", 10), ("Y", 60)):
+        own = {r[2]: r[3:] for r in rows if r[0] == name}
+        sent = notices_by_walking(list(own.values()), wait, 300)
+        want |= {instance: tuple(sent.get(span, (None, None))) for instance, span in own.items()}
+    assert want["a"] == (10, 310) and want["b"] == (310, 610)
+    found = notices.notice_times(_episodes(spark, rows), END).collect()
+    since = lambda t: None if t is None else (_naive(t) - _naive(T0)).total_seconds()
+    assert {r["instance"]: (since(r["firing_sent_at"]), since(r["resolved_sent_at"])) for r in found} == want
+    assert {r["delay_seconds"] for r in found if r["instance"] == "b"} == {290.0}
+
+
+def test_a_group_goes_on_from_its_stored_state():
+    stretches = [(0, 60), (200, 320), (311, 330), (700, 710), (2000, 2100)]
+    whole = list(notices.openings(stretches, 10, 300))
+    opened = whole[1][1]
+    assert whole == [*notices.openings(stretches[:2], 10, 300), *notices.openings(stretches[2:], 10, 300, (opened, 320))]

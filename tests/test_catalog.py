@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from tillwatch.operators import catalog as C
 from tillwatch.operators import lineage as G
 from tillwatch.plans import catalog as jobs
@@ -29,6 +31,23 @@ def test_diamond_shortest_depth_and_upstream(spark):
     assert up[("r", "raw")] == 1 and up[("m1", "raw")] == 2
 
 
+def test_closure_of_a_long_chain_and_a_random_graph(spark):
+    chain = [(f"n{i}", f"n{i + 1}") for i in range(150)]
+    assert _closure(spark, chain) == {(f"n{i}", f"n{j}"): j - i for i in range(151) for j in range(i + 1, 151)}
+    rng = random.Random(3)
+    edges = {(f"n{rng.randrange(25)}", f"n{rng.randrange(25)}") for _ in range(35)}
+    want = {}
+    for start in {a for a, _ in edges}:
+        reached, depth = {start}, 0
+        seen: set[str] = set()
+        while reached:
+            depth += 1
+            reached = {b for a, b in edges if a in reached} - seen
+            seen |= reached
+            want |= {(start, b): depth for b in reached}
+    assert _closure(spark, edges) == want
+
+
 def test_search_terms_are_case_insensitive_and_accent_sensitive(spark):
     rows = [("pg-1", "db", "s", "t", "BASE TABLE", "doanh_thu", 1, "int", "Doanh thu theo vùng", None, None, None),
             ("pg-1", "db", "s", "t", "BASE TABLE", "thú", 2, "int", None, None, None, None)]

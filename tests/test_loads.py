@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tillwatch.operators import source_load
-from tillwatch.plans import metrics, quality, source_load as load_jobs
+from tillwatch.plans import daily, metrics, quality, source_load as load_jobs
 from tillwatch.sources.schemas import POS_ARRIVALS, POS_TRANSACTIONS
 from tillwatch.sources.tables import read_table
 
@@ -41,6 +41,41 @@ def test_conform_edge_cases(spark):
     assert out[4]["total_amount"] == Decimal("0.00")
 
 
+def test_white_space_and_times_without_seconds_convert(spark):
+    # Made-up landing rows for the test.
+    rows = [(i, dt.datetime(2026, 12, 1, tzinfo=UTC), "t", "POS_0001", "SKU_001", "A", "dairy", quantity, "5\n", "\u00a05.00", "HN", "kiosk", time)
+            for i, (quantity, time) in enumerate([("\t3", "2026-11-30T10:00Z"), ("3\r\n", "2026-11-30T10:00:00Z\n"), (" \t ", "2026-11-30T17:00+07:00")])]
+    out = source_load.conform_arrivals(spark.createDataFrame(rows, POS_ARRIVALS)).orderBy("arrival_seq").collect()
+    assert [r["quantity"] for r in out] == [3, 3, None] and {r["unit_price"] for r in out} == {Decimal(5)} == {r["total_amount"] for r in out}
+    assert [r["conform_errors"] for r in out] == [[], ["timestamp"], []]
+    assert {r["timestamp"].replace(tzinfo=None) for r in out if r["timestamp"]} == {dt.datetime(2026, 11, 30, 10)}
+
+
+def test_daily_load_keeps_the_first_row_of_each_id(spark, sf0001):
+    # Made-up sales for the test.
+    at = lambda day: dt.datetime(2026, 11, day, tzinfo=UTC)
+    sale = lambda key, amount, loaded, quantity=2, store="kiosk": (key, "POS_0001", "SKU_001", "A", "dairy", quantity, Decimal(5), amount, "HN", store, at(1), loaded)
+    rows = [sale("a", Decimal(10), at(3)), sale("a", Decimal(11), at(2)), sale("b", Decimal(0), at(2)), sale(None, Decimal(1), at(2)), sale("c", Decimal(4), at(2), store="x"),
+            sale("c", Decimal(4), at(2), store=None), sale("d", Decimal(0), at(2), quantity=None), sale("d", Decimal(9), at(3))]
+    current = spark.createDataFrame(rows, POS_TRANSACTIONS)
+    batch = source_load.conform_arrivals(read_table(spark, sf0001, "pos_arrivals"))
+    first = daily.loaded_source(current, batch).checkpoint()
+    own = {r["transaction_id"]: (r["total_amount"], r["store_type"]) for r in first.where("length(transaction_id) = 1").collect()}
+    assert own == {"a": (11, "kiosk"), "b": (10, "kiosk"), "c": (4, None), "d": (None, "kiosk")}
+    assert first.count() > 4
+    again = daily.loaded_source(first, batch)
+    assert again.exceptAll(first).count() == 0 == first.exceptAll(again).count()
+
+
+def test_daily_load_publishes_tested_marts(spark, sf0001):
+    mart = daily.daily_load_to_marts(spark, sf0001)
+    source = spark.table("pos_source")
+    assert source.count() == source.select("transaction_id").distinct().count()
+    staged = spark.table("stg_pos_transactions")
+    assert mart.agg(F.sum("total_transactions")).first()[0] == staged.count() > 0
+    assert spark.table("mart_product_performance").agg(F.sum("total_revenue")).first()[0] == mart.agg(F.sum("total_revenue")).first()[0]
+
+
 def test_ingest_twice_appends_nothing_the_second_time(spark, sf0001):
     target = _scratch(spark, "pos")
     read_table(spark, sf0001, "pos_transactions").write.parquet(target)

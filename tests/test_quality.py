@@ -41,3 +41,12 @@ def test_constraint_reasons(spark):
         ("duplicate_key",),
         ("duplicate_key",),
     ]
+
+
+def test_an_id_with_a_line_end_breaks_its_rule(spark):
+    ts = dt.datetime(2026, 11, 30, tzinfo=dt.timezone.utc)
+    # Made-up source rows for the test.
+    rows = [("x", pos, product, "A", "dairy", 1, Decimal(1), Decimal(1), "HN", "kiosk", ts, ts) for pos, product in
+            [("POS_0001", "SKU_012"), ("POS_0001\n", "SKU_012\n"), ("POS_1001", "SKU_000"), (" POS_0001", None)]]
+    found = {r["rule"]: r["failures"] for r in quality.check_documented_rules(spark.createDataFrame(rows, POS_TRANSACTIONS)).collect()}
+    assert found["pos_id_range"] == 3 and found["product_id_range"] == 2

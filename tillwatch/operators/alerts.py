@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwatch.functions.scan import running_state
 from tillwatch.functions.ticks import US, from_micros, micros, to_micros
 
 
@@ -184,36 +185,28 @@ def firing_end(end: dt.datetime) -> Column:
 def inhibit_alerts(eps: DataFrame, end: dt.datetime) -> DataFrame:
     """Seconds of each warning episode's firing span covered by a firing critical episode of the same name.
 
-    A sweep per alert name: critical spans become +1/−1 boundary points, warning
-    spans become query points; a running sum of covered seconds C(t) is built
-    over the sorted points, and muted time is C(end) − C(start).
+    Only the distinct times at which something starts or ends are put in order, an hour at a
+    time: a running sum tells how many critical episodes fire after each, another how long any
+    has fired before it. Each warning looks both of its ends up by equality.
     """
-    fired = eps.where(F.col("firing_at").isNotNull())
-    us_s, us_e = micros(F.col("firing_at")), micros(firing_end(end))
-    crit = fired.where(F.col("severity") == "critical")
-    warn = fired.where(F.col("severity") == "warning")
-    pts = crit.select("alertname", us_s.alias("_t"), F.lit(1).alias("_d"), F.lit(None).cast("string").alias("_q"),
-                      F.lit(None).cast("string").alias("_side")).unionByName(
-        crit.select("alertname", us_e.alias("_t"), F.lit(-1).alias("_d"), F.lit(None).cast("string").alias("_q"),
-                    F.lit(None).cast("string").alias("_side")))
-    qid = F.to_json(F.struct("instance", "dag_id", "firing_at"))
-    pts = pts.unionByName(warn.select("alertname", us_s.alias("_t"), F.lit(0).alias("_d"), qid.alias("_q"),
-                                      F.lit("s").alias("_side"))).unionByName(
-        warn.select("alertname", us_e.alias("_t"), F.lit(0).alias("_d"), qid.alias("_q"), F.lit("e").alias("_side")))
-    w = Window.partitionBy("alertname").orderBy("_t", "_d")
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    pts = pts.withColumn("_active", F.sum("_d").over(run))
-    prev_t, prev_active = F.lag("_t").over(w), F.lag("_active").over(w)
-    pts = pts.withColumn("_seg", F.when(prev_active > 0, F.col("_t") - prev_t).otherwise(F.lit(0)))
-    pts = pts.withColumn("_cov", F.sum("_seg").over(run))
-    q = pts.where(F.col("_q").isNotNull()).groupBy("alertname", "_q").agg(
-        F.max(F.when(F.col("_side") == "s", F.col("_cov"))).alias("_cs"),
-        F.max(F.when(F.col("_side") == "e", F.col("_cov"))).alias("_ce"))
-    out = warn.withColumn("_q", qid).join(q, ["alertname", "_q"], "left")
-    muted = F.coalesce((F.col("_ce") - F.col("_cs")) / F.lit(float(US)), F.lit(0.0))
-    span = (us_e - us_s) / F.lit(float(US))
-    return out.select("alertname", "instance", "dag_id", "firing_at", muted.alias("muted_seconds"),
-                      ((muted >= span) & (span > 0)).alias("inhibited"))
+    fired = eps.where(F.col("firing_at").isNotNull()).withColumn("_from", micros(F.col("firing_at"))).withColumn("_to", micros(firing_end(end)))
+    hour = 3600 * US
+    at = lambda time, change: F.struct(time.alias("t"), F.lit(change).alias("change"))
+    critical = F.col("severity") == "critical"
+    ends = F.when(critical, F.array(at(F.col("_from"), 1), at(F.col("_to"), -1))).when(F.col("severity") == "warning", F.array(at(F.col("_from"), 0), at(F.col("_to"), 0)))
+    points = fired.select("alertname", F.inline(ends))
+    hours = points.groupBy("alertname").agg(F.min("t").alias("lo"), F.max("t").alias("hi")).select(
+        "alertname", F.explode(F.expr(f"sequence(lo - lo % {hour}, hi, {hour}L)")).alias("t"), F.lit(0).alias("change"))
+    points = points.unionByName(hours).groupBy("alertname", "t").agg(F.sum("change").alias("change"))
+    chunk = F.floor(F.col("t") / hour).cast("long")
+    points = running_state(points, ["alertname"], ["t"], chunk, "change", out="firing").withColumn("hour", chunk)
+    following = F.coalesce(F.lead("t").over(Window.partitionBy("alertname", "hour").orderBy("t")), (F.col("hour") + 1) * hour)
+    points = points.withColumn("covered", F.when(F.col("firing") > 0, following - F.col("t")).otherwise(0))
+    before = running_state(points, ["alertname"], ["t"], chunk, "covered", out="until").select("alertname", "t", (F.col("until") - F.col("covered")).alias("before"))
+    look_up = lambda name: before.select("alertname", F.col("t").alias(name), F.col("before").alias(f"{name}_covered"))
+    warnings = fired.where(F.col("severity") == "warning").join(look_up("_from"), ["alertname", "_from"]).join(look_up("_to"), ["alertname", "_to"])
+    muted, span = (F.col("_to_covered") - F.col("_from_covered")) / F.lit(float(US)), (F.col("_to") - F.col("_from")) / F.lit(float(US))
+    return warnings.select("alertname", "instance", "dag_id", "firing_at", muted.alias("muted_seconds"), ((muted >= span) & (span > 0)).alias("inhibited"))
 
 
 def resolve_alerts(eps: DataFrame, end: dt.datetime, timeout: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:

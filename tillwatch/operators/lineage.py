@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tillwatch.functions.fence import computed_once
 from tillwatch.functions.strict_json import string_members
+from tillwatch.sources.sinks import written
 
 _DATASET = T.StructType([T.StructField("namespace", T.StringType()), T.StructField("name", T.StringType())])
 EVENT_SCHEMA = T.StructType([
@@ -63,36 +64,26 @@ def edges(parsed: DataFrame) -> DataFrame:
 def closure(edge_df: DataFrame, direction: str = "downstream") -> DataFrame:
     """Every dataset reachable in one or more steps, with the fewest steps; finite on cycles.
 
-    Semi-naive breadth-first search: each round extends only the pairs found in
-    the previous round by one edge and anti-joins everything found so far. Each
-    round's new pairs are checkpointed to the shared folder (cutting lineage),
-    and the loop stops when a round finds nothing new.
+    Paths are joined with paths, so each round doubles the distance that is known and the rounds
+    grow with the logarithm of the longest one. After a round that knows all pairs up to distance
+    d, those at exactly d are extended by every known path. The loop stops when there are none.
     """
     if direction not in ("downstream", "upstream"):
         raise ValueError("direction must be downstream or upstream")
-    e = edge_df.select(
-        F.col("src_namespace").alias("a_ns"), F.col("src_name").alias("a_n"),
-        F.col("dst_namespace").alias("b_ns"), F.col("dst_name").alias("b_n")).distinct()
-    if direction == "upstream":
-        e = e.select(F.col("b_ns").alias("a_ns"), F.col("b_n").alias("a_n"), F.col("a_ns").alias("b_ns"),
-                     F.col("a_n").alias("b_n"))
-    e = e.checkpoint(eager=True)
+    near, far = ("src", "dst") if direction == "downstream" else ("dst", "src")
     key = ["namespace", "name", "related_namespace", "related_name"]
-    frontier = e.select(F.col("a_ns").alias("namespace"), F.col("a_n").alias("name"),
-                        F.col("b_ns").alias("related_namespace"), F.col("b_n").alias("related_name"),
-                        F.lit(1).alias("depth")).checkpoint(eager=True)
-    found = frontier
-    depth = 1
-    while True:
-        depth += 1
-        step = frontier.join(e, (F.col("related_namespace") == F.col("a_ns")) & (F.col("related_name") == F.col("a_n")))
-        nxt = step.select("namespace", "name", F.col("b_ns").alias("related_namespace"),
-                          F.col("b_n").alias("related_name")).distinct()
-        nxt = nxt.join(found.select(*key), key, "left_anti").withColumn("depth", F.lit(depth)).checkpoint(eager=True)
-        if nxt.isEmpty():
-            break
-        found = found.unionByName(nxt)
-        frontier = nxt
+    found = edge_df.select(
+        F.col(f"{near}_namespace").alias("namespace"), F.col(f"{near}_name").alias("name"), F.col(f"{far}_namespace").alias("related_namespace"),
+        F.col(f"{far}_name").alias("related_name"), F.lit(1).alias("depth")).distinct()
+    found = written(found, "paths")
+    reach = 1
+    while not (edge := found.where(F.col("depth") == reach)).isEmpty():
+        on = found.select(F.col("namespace").alias("related_namespace"), F.col("name").alias("related_name"), F.col("related_namespace").alias("to_namespace"),
+                          F.col("related_name").alias("to_name"), (F.col("depth") + reach).alias("to_depth"))
+        further = edge.drop("depth").join(on, ["related_namespace", "related_name"]).groupBy(
+            "namespace", "name", F.col("to_namespace").alias("related_namespace"), F.col("to_name").alias("related_name")).agg(F.min("to_depth").alias("depth"))
+        found = written(found.unionByName(further.join(found.select(*key), key, "left_anti")), "paths")
+        reach *= 2
     return found
 
 

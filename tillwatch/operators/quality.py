@@ -98,8 +98,8 @@ def check_positive_measures(raw: DataFrame) -> DataFrame:
 
 
 def _id_in_range(col: Column, prefix: str, digits: int, low: int, high: int) -> Column:
-    num = F.regexp_extract(col, f"^{prefix}([0-9]{{{digits}}})$", 1)
-    return col.rlike(f"^{prefix}[0-9]{{{digits}}}$") & num.try_cast("int").between(low, high)
+    num = F.regexp_extract(col, rf"^{prefix}([0-9]{{{digits}}})\z", 1)
+    return col.rlike(rf"^{prefix}[0-9]{{{digits}}}\z") & num.try_cast("int").between(low, high)
 
 
 # Rules the source documents but does not test, as (name, predicate over raw rows).

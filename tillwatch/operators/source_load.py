@@ -30,13 +30,13 @@ LENGTH_LIMITS: dict[str, int] = {
 
 CHECKED_POSITIVE = ("quantity", "unit_price", "total_amount")
 
-_WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?$"
-_MONEY_NUMBER = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
-_ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?\z"
+_MONEY_NUMBER = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+_ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _trimmed(col: str) -> Column:
-    t = F.trim(F.col(col))
+    t = F.regexp_replace(F.col(col), r"(?U)^\s+|\s+\z", "")
     return F.when(t == "", F.lit(None)).otherwise(t)
 
 
@@ -50,7 +50,8 @@ def _to_money(text: Column) -> Column:
 
 
 def _to_instant(text: Column) -> Column:
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast(T.TimestampType()))
+    with_seconds = F.regexp_replace(text, "(T[0-9]{2}:[0-9]{2})([Z+-])", "$1:00$2")
+    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast(T.TimestampType()))
 
 
 def conform_arrivals(batch: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
@@ -61,12 +62,11 @@ def conform_arrivals(batch: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIM
     digits); timestamps only as ISO 8601 instants with ``Z`` or an offset.
     """
     q, p, a, ts = _trimmed("quantity"), _trimmed("unit_price"), _trimmed("total_amount"), F.col("timestamp")
-    ts_t = F.trim(ts)
     parsed = {
         "quantity": (q, _to_quantity(q)),
         "unit_price": (p, _to_money(p)),
         "total_amount": (a, _to_money(a)),
-        "timestamp": (ts_t, _to_instant(ts_t)),
+        "timestamp": (ts, _to_instant(ts)),
     }
     errors = F.array_compact(F.array(*[
         F.when(text.isNotNull() & value.isNull(), F.lit(name)) for name, (text, value) in parsed.items()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.ticks import US, from_micros, micros, to_micros
 from tillwatch.operators import alerts as A
+from tillwatch.operators import notices
 from tillwatch.operators import samples as S
 from tillwatch.operators import statsd
 from tillwatch.plans import metrics as M
@@ -183,6 +184,11 @@ def notification_schedule(spark: SparkSession, root: str) -> DataFrame:
     return A.notification_schedule(annotated_episodes(spark, root), M.EVAL_END)
 
 
+def alert_notice_times(spark: SparkSession, root: str) -> DataFrame:
+    """When messages first tell that each alert fires and that it is over."""
+    return notices.notice_times(annotated_episodes(spark, root), M.EVAL_END)
+
+
 def outbox_messages(eps: DataFrame, silences: DataFrame, end: dt.datetime = M.EVAL_END) -> DataFrame:
     """Messages for every scheduled send, rendered at the send time.
 

@@ -79,7 +79,7 @@ GATE_SCHEMA = T.StructType([
 ])
 
 
-def gated_publish(spark: SparkSession, root: str, mart_location: str) -> list[tuple[str, str, int | None]]:
+def publish(raw: DataFrame, tests: list[ColumnTest], mart_location: str) -> list[tuple[str, str, int | None]]:
     """Stage, test staging, and only on a pass rebuild and test both marts.
 
     Returns (layer, status, failed_tests) per layer. The verdict of each layer is
@@ -87,8 +87,6 @@ def gated_publish(spark: SparkSession, root: str, mart_location: str) -> list[tu
     written, so existing mart tables stay as they were. A retry simply calls this
     again, which starts from staging.
     """
-    tests = declared_tests(spark, root)
-    raw = read_table(spark, root, "pos_transactions")
     stg = materialize_view(retail.stage_transactions(raw), "stg_pos_transactions")
     stg_tests = [t for t in tests if t.layer == "staging"]
     stg_failed = quality.run_tests(stg, stg_tests).where("status = 'fail'").count()
@@ -103,6 +101,11 @@ def gated_publish(spark: SparkSession, root: str, mart_location: str) -> list[tu
     return [("staging", "pass", 0), ("mart", "pass" if mart_failed == 0 else "fail", mart_failed)]
 
 
+def gated_publish(spark: SparkSession, root: str, mart_location: str) -> list[tuple[str, str, int | None]]:
+    """``publish`` for the landed source table."""
+    return publish(read_table(spark, root, "pos_transactions"), declared_tests(spark, root), mart_location)
+
+
 def gated_daily_transformation(spark: SparkSession, root: str) -> DataFrame:
     verdict = gated_publish(spark, root, work_dir(spark, "gated-marts"))
     return spark.createDataFrame(verdict, GATE_SCHEMA)

@@ -9,6 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.session import work_dir
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
@@ -45,6 +47,13 @@ def table_comment(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows from a table of their own in the shared folder, where no lost executor takes them away."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_by_day(df: DataFrame, path: str, ts: str = "ts", mode: str = "append") -> None:
     """Store rows partitioned by the UTC day of ``ts`` (one folder per day, pruned on read)."""
     (df.withColumn("day", F.to_date(F.col(ts)))
