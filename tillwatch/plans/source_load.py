@@ -23,6 +23,13 @@ def conform_pos_arrivals(spark: SparkSession, root: str, load_time: dt.datetime
     return source_load.conform_arrivals(read_table(spark, root, "pos_arrivals"), load_time)
 
 
+def first_of_each_id(conformed: DataFrame) -> DataFrame:
+    """Of the clean rows of a typed batch, the first to arrive for each id."""
+    clean = conformed.where((F.size("conform_errors") == 0) & F.col("transaction_id").isNotNull())
+    first = clean.groupBy("transaction_id").agg(F.min(F.struct("arrival_seq", *(c for c in POS_COLUMNS if c != "transaction_id"))).alias("first"))
+    return first.select("transaction_id", "first.*")
+
+
 def new_rows(target: DataFrame, conformed: DataFrame) -> DataFrame:
     """Conformed batch rows to append: clean, keyed, absent from ``target``, first per id."""
     clean = conformed.where(F.size("conform_errors") == 0).drop("conform_errors")
