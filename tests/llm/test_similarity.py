@@ -84,3 +84,11 @@ def test_benchmark_passages_are_found_with_words_changed(spark, docs_of, odd_row
     assert {(r["doc_id"], r["item_id"]) for r in found} == want and (4040, 40) in want
     assert {r["doc_id"]: r["share"] for r in found}[4040] == 0.5
     assert decontamination.overlaps(docs_of([]), benchmark).count() == 0 == decontamination.overlaps(docs_of(rows), benchmark.limit(0)).count()
+
+
+def test_short_items_and_text_without_spaces_are_found(spark, docs_of, odd_rows):
+    items = [(1, "Ouagadougou"), (2, "Who wrote it?"), (3, "What is the capital city?"), (4, "日本の首都はどこですか。"), (5, "?!"), (6, "一二")]
+    texts = {100: "(Ouagadougou)", 101: "They asked: who wrote IT, then left", 102: "So what is the capital city of it", 103: "問題:日本の首都はどこですか?東京です。", 104: "第一、二番",
+             200: "who it wrote", 201: "What is a capital city", 202: "Ouagadougous", 203: "日本の山はどこ", 204: "二一"}
+    found = decontamination.overlaps(docs_of([*odd_rows, *texts.items()]), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(100, 1), (101, 2), (102, 3), (103, 4), (104, 6)}

@@ -12,6 +12,7 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tillwatch.llm import byte_bpe, collocations, decontamination, language, packing, quality, repeats, secret_scan, simhash, token_counts
 from tillwatch.llm.rows import held_out
@@ -99,7 +100,7 @@ def word_collocations(spark: SparkSession, root: str) -> DataFrame:
     return collocations.collocations(read(spark, root, "documents"))
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def ids_checksum(ids: pa.Array) -> pa.Array:
     """The CRC-32 of token ids as little-endian 32-bit numbers."""
     return pa.array([zlib.crc32(x.values.to_numpy().astype("<u4")) for x in ids], pa.int64())

@@ -133,6 +133,14 @@ def links(prints: DataFrame, radius: int, group: int = GROUP) -> DataFrame:
     return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
+def components(docs: DataFrame, shingle: int, radius: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Every row's fingerprint, and for each distinct one its smallest id (``least``) and ``component``."""
+    found = written(fingerprints(docs, shingle, id_col, text_col))
+    distinct = written(found.groupBy("simhash").agg(F.min(id_col).alias("least")))
+    member = connected(links(distinct.select("simhash"), radius))
+    return found, distinct.join(member.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int, radius: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's ``text_hash``, ``simhash``, ``component`` and ``component_id``.
 
@@ -141,10 +149,7 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int, id_col: str = "d
     lead to and ``component_id`` the smallest id, itself included; null ids don't count for it.
     Equal fingerprints are compared once, however many rows have them.
     """
-    found = written(fingerprints(docs, shingle, id_col, text_col))
-    distinct = written(found.groupBy("simhash").agg(F.min(id_col).alias("least")))
-    member = connected(links(distinct.select("simhash"), radius))
-    named = distinct.join(member.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
+    found, named = components(docs, shingle, radius, id_col, text_col)
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
     return found.join(named.drop("least").join(names, "component"), "simhash").select(id_col, "text_hash", "simhash", "component", "component_id")
 
@@ -152,9 +157,12 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int, id_col: str = "d
 def one_of_each(docs: DataFrame, shingle: int, radius: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each component the row of smallest id stays, whole.
 
-    Rows without an id go before others, and of rows that agree in id and text one stays.
+    Rows without an id go before others, and of rows that agree in id and text one stays. Columns
+    of any name come through as they are.
     """
     row = lambda id_col, text_hash: F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), text_hash.alias("text_hash"))
-    kept = near_duplicates(docs, shingle, radius, id_col, text_col).groupBy("component").agg(F.min(row(id_col, F.col("text_hash"))).alias("kept_row")).select("kept_row")
-    marked = docs.withColumn("kept_row", row(id_col, F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))))
-    return marked.join(kept, "kept_row", "left_semi").dropDuplicates(["kept_row"]).select(*docs.columns)
+    found, named = components(docs, shingle, radius, id_col, text_col)
+    first = found.groupBy("simhash").agg(F.min(row(id_col, F.col("text_hash"))).alias("row"))
+    kept = first.join(named, "simhash").groupBy("component").agg(F.min("row").alias("row")).select("row")
+    marked = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"), row(id_col, F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))).alias("row"))
+    return marked.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
