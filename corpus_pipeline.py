@@ -16,24 +16,25 @@ from tillwatch.session import work_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
+    """Documents that the quality classifier doesn't reject. A null text is judged as an empty one."""
     model = quality.train(docs, jobs.read(spark, root, "labels").where(~held_out()))
     return docs.where(quality.score("text", model) >= 0.5)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates. Null texts and texts without words are one group."""
     return simhash.one_of_each(docs, jobs.SHINGLE, jobs.RADIUS)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    found = decontamination.overlaps(docs, jobs.read(spark, root, "benchmark")).select(F.col("text_hash").alias("found_hash")).distinct()
-    return docs.join(found, F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("found_hash"), "left_anti")
+    """Documents that hold no benchmark passage. Null and empty texts hold none."""
+    found = decontamination.overlaps(docs, jobs.read(spark, root, "benchmark")).select("text_hash").distinct()
+    marked = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    return marked.join(found, "text_hash", "left_anti").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents with every secret replaced by a mark; ``n_chars`` follows the new text."""
+    """The documents with every secret replaced by a mark; ``n_chars`` follows the new text. Null texts stay null."""
     clean = docs.withColumn("text", secret_scan.redacted("text", secret_scan.train(docs)))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
