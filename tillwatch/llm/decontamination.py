@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 SEEDS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7))
 #: Scripts that put no space between words; each of their characters counts as a word.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+"
+#: Texts without any such character needn't be searched for these scripts.
+FIRST_UNSPACED = r"[\u0E00-\x{3FFFF}]"
 #: The first test of a document's seed: a table of so many words of 64 bits, whatever the benchmark's size.
 FILTER_WORDS = 1 << 16
 #: How far a passage may be shifted by words that were put in or left out.
@@ -30,7 +31,9 @@ STRETCH = 13
 
 def words(text: str) -> Column:
     """Runs of letters and digits in lower case, as 64-bit hashes."""
-    found = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD), F.lit(0))
+    lower = F.lower(F.coalesce(F.col(text), F.lit("")))
+    spaced = F.when(lower.rlike(FIRST_UNSPACED), F.regexp_replace(lower, f"([{UNSPACED}])", " $1 ")).otherwise(lower)
+    found = F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
     return F.transform(found, lambda word: F.xxhash64(word))
 
 
