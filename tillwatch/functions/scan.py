@@ -67,3 +67,17 @@ def compose_states(df: DataFrame, keys: Sequence[str], order: str, has_set: str,
     seg = df.withColumn("_seg", F.sum(F.col(has_set).cast("int")).over(w))
     w2 = Window.partitionBy(*keys, "_seg").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return seg.withColumn(out, F.sum(F.col(value)).over(w2)).drop("_seg")
+
+
+def greatest_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, value: str, out: str) -> DataFrame:
+    """Add column ``out``: the greatest ``value`` of the rows before each row, per ``keys`` in ``order``.
+
+    Null where there is none. ``chunk`` has to rise with ``order``; a task holds one chunk of one key.
+    """
+    keys = list(keys)
+    rows = df.withColumn("_chunk", chunk)
+    here = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = rows.groupBy(*keys, "_chunk").agg(F.max(value).alias("_top")).select(*keys, "_chunk", F.max("_top").over(earlier).alias("_enter"))
+    rows = rows.withColumn("_local", F.max(value).over(here)).join(chunks, [*keys, "_chunk"])
+    return rows.withColumn(out, F.greatest("_local", "_enter")).drop("_chunk", "_local", "_enter")

@@ -74,6 +74,54 @@ def changes(scans: DataFrame) -> DataFrame:
         "old_description", "new_description")
 
 
+def _dataset_table(side: str) -> Column:
+    """The catalogued table that a lineage dataset is: its service and dotted name.
+
+    The service is what stands between ``://`` and the next dot of the dataset's namespace.
+    """
+    namespace, host = F.col(f"{side}namespace"), r"://([^.]*)\."
+    return F.struct(F.when(namespace.rlike(host), F.regexp_extract(namespace, host, 1)).alias("service"), F.col(f"{side}name").alias("name"))
+
+
+def table_id() -> Column:
+    """A catalog row's table, named as ``_dataset_table`` names it."""
+    return F.struct(F.col("service").alias("service"), F.concat_ws(".", "database_name", "schema_name", "table_name").alias("name"))
+
+
+def table_links(closure: DataFrame) -> DataFrame:
+    """Pairs of dataset and dataset downstream of it, with the table of each; a table's link to itself is left out."""
+    pairs = closure.withColumn("source_table", _dataset_table("")).withColumn("target_table", _dataset_table("related_"))
+    return pairs.where("source_table.service is null or source_table != target_table")
+
+
+def coverage(documented: DataFrame, closure: DataFrame) -> DataFrame:
+    """Described and tested columns of each catalogued table, and how many datasets lineage ties it to."""
+    table = ["service", "database_name", "schema_name", "table_name"]
+    text = lambda c: F.coalesce(F.col(c).rlike(r"[^\p{IsWhite_Space}]"), F.lit(False))
+    columns = documented.groupBy(*table, "column_name").agg(
+        F.bool_or(text("description") | text("declared_description")).alias("described"),
+        F.bool_or(F.coalesce(F.size("declared_tests") > 0, F.lit(False))).alias("tested"))
+    tables = columns.groupBy(*table).agg(F.count(F.lit(1)).alias("column_count"), F.count_if("described").alias("described_columns"),
+                                         F.count_if("tested").alias("tested_columns")).withColumn("id", table_id())
+    links = table_links(closure)
+    down = links.groupBy(F.col("source_table").alias("id")).agg(F.count_distinct("related_namespace", "related_name").alias("downstream_datasets"))
+    up = links.groupBy(F.col("target_table").alias("id")).agg(F.count_distinct("namespace", "name").alias("upstream_datasets"))
+    counts = ["upstream_datasets", "downstream_datasets"]
+    return tables.join(up, "id", "left").join(down, "id", "left").fillna(0, counts).select(
+        *table, "column_count", "described_columns", "tested_columns", *counts)
+
+
+def change_impact(diff: DataFrame, closure: DataFrame) -> DataFrame:
+    """Datasets downstream of each column that was removed or got another type, with the fewest steps to them."""
+    breaking = diff.where("change = 'removed' or (change = 'changed' and old_data_type != new_data_type)")
+    breaking = breaking.select("service", *COLUMN_KEY, "change", "old_data_type", "new_data_type", table_id().alias("id"))
+    affected = table_links(closure).groupBy(
+        F.col("source_table").alias("id"), F.col("related_namespace").alias("affected_namespace"), F.col("related_name").alias("affected_name")).agg(
+        F.min("depth").cast("int").alias("depth"))
+    return breaking.join(affected, "id").select(
+        "service", *COLUMN_KEY, "affected_namespace", "affected_name", "change", "old_data_type", "new_data_type", "depth")
+
+
 def refreshed(documented: DataFrame, diff: DataFrame) -> DataFrame:
     """The current catalog with its change mark (added or changed), else null."""
     marks = diff.where(F.col("change").isin("added", "changed")).select("service", *COLUMN_KEY, "change")

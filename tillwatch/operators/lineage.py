@@ -22,11 +22,15 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("outputs", T.ArrayType(_DATASET)),
 ])
 FAILED_TYPES = ("FAIL", "ABORT")
+_ZONED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 STRING_MEMBERS = {"event_type": "eventType", "event_time": "eventTime", "run_id": "run.runId", "job_namespace": "job.namespace", "job_name": "job.name"}
 
 
 def parse_events(events: DataFrame) -> DataFrame:
-    """Run events as columns, with ``valid`` false for payloads missing a required member."""
+    """Run events as columns, with ``valid`` false for payloads missing a required member.
+
+    ``zoned`` tells whether the event's time is a full date-time with a zone.
+    """
     events = computed_once(events, ["event_seq"], {"e": F.from_json(F.col("payload"), EVENT_SCHEMA), "s": string_members(F.col("payload"), STRING_MEMBERS)})
     e, s = F.col("e"), F.col("s")
     ts = s["event_time"].try_cast(T.TimestampType())
@@ -34,7 +38,7 @@ def parse_events(events: DataFrame) -> DataFrame:
     return events.select(
         "event_seq",
         F.coalesce(valid, F.lit(False)).alias("valid"),
-        s["event_type"].alias("event_type"), ts.alias("event_time"), s["run_id"].alias("run_id"),
+        s["event_type"].alias("event_type"), ts.alias("event_time"), F.coalesce(s["event_time"].rlike(_ZONED), F.lit(False)).alias("zoned"), s["run_id"].alias("run_id"),
         s["job_namespace"].alias("job_namespace"), s["job_name"].alias("job_name"),
         F.coalesce(e["inputs"], F.array().cast(T.ArrayType(_DATASET))).alias("inputs"),
         F.coalesce(e["outputs"], F.array().cast(T.ArrayType(_DATASET))).alias("outputs"),

@@ -130,15 +130,16 @@ def is_stale(ts: Column, arrived_at: Column, max_age: dt.timedelta = MAX_AGE) ->
     return F.coalesce(ts < limit, F.lit(False))
 
 
-def collect_lines(raw: DataFrame, max_age: dt.timedelta = MAX_AGE) -> DataFrame:
+def collect_lines(raw: DataFrame, max_age: dt.timedelta = MAX_AGE, carry: Sequence[str] = ()) -> DataFrame:
     """The collector over raw log rows: every kept, labelled line with a drop reason (or null).
 
-    One row-local projection; callers filter on ``drop_reason`` and count it.
+    One row-local projection; callers filter on ``drop_reason`` and count it. Columns of ``raw``
+    named in ``carry`` come along.
     """
     labels = relabel_columns(F.col("container_name"))
     kept = raw.where(kept_container(F.col("container_name"))).select(
-        "seq", "arrived_at", "raw", *[c.alias(n) for n, c in labels.items()], "compose_project", "compose_service")
-    keep = ["seq", *labels, "compose_project", "compose_service"]
+        "seq", "arrived_at", "raw", *[c.alias(n) for n, c in labels.items()], "compose_project", "compose_service", *carry)
+    keep = ["seq", *labels, "compose_project", "compose_service", *carry]
     env = with_envelope(kept, keep)
     unwrapped = docker_json_columns(F.col("_env"), F.col("raw"), F.col("arrived_at"))
     del unwrapped["parsed"]
@@ -149,8 +150,13 @@ def collect_lines(raw: DataFrame, max_age: dt.timedelta = MAX_AGE) -> DataFrame:
     return stage.withColumn("drop_reason", reason)
 
 
-def kept_lines(collected: DataFrame) -> DataFrame:
-    return collected.where(F.col("drop_reason").isNull()).select(*STORED_COLUMNS)
+def kept_lines(collected: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    return collected.where(F.col("drop_reason").isNull()).select(*STORED_COLUMNS, *carry)
+
+
+def is_severe(level: Column) -> Column:
+    """Whether a line's level is warning or worse, in any case."""
+    return F.coalesce(F.upper(level).isin(list(SEVERE_LEVELS)), F.lit(False))
 
 
 def drop_counts(collected: DataFrame) -> DataFrame:
@@ -235,6 +241,18 @@ def top_containers(logs: DataFrame, range_s: int, step_s: int, start: dt.datetim
     )
 
 
+def error_signatures(logs: DataFrame) -> DataFrame:
+    """Warning-or-worse lines grouped by their text with every word that holds a digit replaced by ``#``.
+
+    Signatures are counted where the lines are read, so a fault that fills the logs is one row for each task.
+    """
+    # Each letter is looked at once, however long a word without digits is.
+    signature = F.regexp_replace("line", "(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", "#")
+    return logs.where(is_severe(F.col("level"))).groupBy(signature.alias("signature")).agg(
+        F.count(F.lit(1)).alias("line_count"), F.array_sort(F.collect_set("container")).alias("containers"),
+        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+
+
 def label_values(logs: DataFrame, projects: Sequence[str]) -> DataFrame:
     """Distinct projects, levels, and services of the chosen projects, in one scan."""
     pairs = F.array(

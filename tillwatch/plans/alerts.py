@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.ticks import US, from_micros, micros, to_micros
 from tillwatch.operators import alerts as A
+from tillwatch.operators import evidence
+from tillwatch.operators import logs as L
 from tillwatch.operators import notices
+from tillwatch.operators import runs as R
 from tillwatch.operators import samples as S
 from tillwatch.operators import statsd
 from tillwatch.plans import metrics as M
@@ -258,3 +261,15 @@ def daily_deadline_misses(spark: SparkSession, root: str) -> DataFrame:
     out = grid.join(ok, ["deployment", "dag_id", "run_date"], "left")
     return out.where(F.coalesce(F.col("_met"), F.lit(0)) == 0).select("deployment", "dag_id", "run_date",
                                                                       "first_success_at")
+
+
+def run_slo_report(spark: SparkSession, root: str) -> DataFrame:
+    """The month's outcomes, durations and missed deadlines of each deployment's DAGs."""
+    runs = read_table(spark, root, "dag_runs").dropDuplicates(["run_pk"])
+    return R.slo_report(runs, daily_deadline_misses(spark, root), *DAYS, slow_s=int(SLO_SECONDS))
+
+
+def incident_log_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """What the scheduler on the same machine logged around each fired alert."""
+    lines = L.kept_lines(L.collect_lines(read_table(spark, root, "raw_logs"), carry=["host"]), carry=["host"])
+    return evidence.around_alerts(annotated_episodes(spark, root), lines, M.EVAL_END)

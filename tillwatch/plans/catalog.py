@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import catalog as C
+from tillwatch.operators import data_age
 from tillwatch.operators import lineage as G
 from tillwatch.session import shared_dir, work_dir
 from tillwatch.sources.sinks import append_missing, materialize_table
@@ -67,3 +68,19 @@ def failed_run_impact(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
     parsed = parsed_events(spark, root)
     return G.impact(G.failed_runs(parsed), G.closure(G.edges(parsed)))
+
+
+def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How well each catalogued table is described, tested and tied into lineage."""
+    return C.coverage(document_catalog(spark, root), lineage_closure(spark, root))
+
+
+def schema_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What may break downstream of columns that the newest scan found removed or retyped."""
+    return C.change_impact(catalog_changes(spark, root), lineage_closure(spark, root))
+
+
+def dataset_data_age(spark: SparkSession, root: str) -> DataFrame:
+    """How old the oldest data is that went into the latest version of each dataset."""
+    shared_dir(spark)
+    return data_age.dataset_age(parsed_events(spark, root))

@@ -10,11 +10,14 @@ show; without it they collect the lines from the raw rows first.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators import log_store
 from tillwatch.operators import logs as L
+from tillwatch.session import work_dir
 from tillwatch.sources.sinks import write_by_day
 from tillwatch.sources.tables import read_table
 
@@ -91,14 +94,14 @@ def log_rate(spark: SparkSession, root: str, store: str | None = None) -> DataFr
     return L.log_rate(panel_lines(spark, root, store), ["container"], 300, 60, WINDOW_START, WINDOW_END)
 
 
-def log_volume_by_project(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def log_volume_by_project(spark: SparkSession, root: str, store: str | None = None, start: dt.datetime = WINDOW_START) -> DataFrame:
     logs = panel_lines(spark, root, store).where(F.col("project").isNotNull())
-    return L.log_rate(logs, ["project"], 300, 60, WINDOW_START, WINDOW_END)
+    return L.log_rate(logs, ["project"], 300, 60, start, WINDOW_END)
 
 
-def error_rate_by_service(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def error_rate_by_service(spark: SparkSession, root: str, store: str | None = None, start: dt.datetime = WINDOW_START) -> DataFrame:
     logs = panel_lines(spark, root, store).where(F.col("level") == "ERROR")
-    return L.log_rate(logs, ["service"], 300, 60, WINDOW_START, WINDOW_END, name="errors_per_second")
+    return L.log_rate(logs, ["service"], 300, 60, start, WINDOW_END, name="errors_per_second")
 
 
 def error_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -109,15 +112,60 @@ def container_tail(spark: SparkSession, root: str, store: str | None = None) ->
     return L.container_tail(panel_lines(spark, root, store), LAST_HOUR_START, WINDOW_END)
 
 
-def level_distribution(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def level_distribution(spark: SparkSession, root: str, store: str | None = None, start: dt.datetime = WINDOW_START) -> DataFrame:
     logs = panel_lines(spark, root, store).where(F.col("project").isNotNull())
-    return L.count_over_time(logs, ["level"], 3600, 300, WINDOW_START, WINDOW_END)
+    return L.count_over_time(logs, ["level"], 3600, 300, start, WINDOW_END)
 
 
-def top_containers(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def top_containers(spark: SparkSession, root: str, store: str | None = None, start: dt.datetime = WINDOW_START) -> DataFrame:
     logs = panel_lines(spark, root, store).where(F.col("project").isNotNull())
-    return L.top_containers(logs, 3600, 300, WINDOW_START, WINDOW_END)
+    return L.top_containers(logs, 3600, 300, start, WINDOW_END)
 
 
 def log_label_values(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return L.label_values(panel_lines(spark, root, store), ["project-a"])
+
+
+def log_dashboard(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """All nine panels of the log dashboard for the last hour, as points and lines in one table.
+
+    Collects the landed rows, stores them by day in the new folder ``store`` and answers every panel from
+    there. Charts give ``series``, ``ts`` (the tick) and ``value``; line panels ``series``, ``ts``, ``seq`` and ``text``.
+    """
+    store = store or work_dir(spark, "logs")
+    store_container_logs(read_table(spark, root, "raw_logs"), store)
+
+    def chart(panel: int, points: DataFrame, series: str, value: str) -> DataFrame:
+        return points.select(F.lit(panel).alias("panel"), F.col(series).alias("series"), F.col("tick").alias("ts"), F.lit(None).cast("long").alias("seq"),
+                             F.col(value).cast("double").alias("value"), F.lit(None).cast("string").alias("text"))
+
+    def lines(panel: Column, rows: DataFrame, series: Column, text: str) -> DataFrame:
+        return rows.select(panel.cast("int").alias("panel"), series.cast("string").alias("series"), "ts", "seq", F.lit(None).cast("double").alias("value"), F.col(text).alias("text"))
+
+    tail = F.array_position(F.array(*map(F.lit, L.TAILED_CONTAINERS)), F.col("container")) + 3
+    panels = [
+        chart(1, log_volume_by_project(spark, root, store, LAST_HOUR_START), "project", "lines_per_second"),
+        chart(2, error_rate_by_service(spark, root, store, LAST_HOUR_START), "service", "errors_per_second"),
+        lines(F.lit(3), error_stream(spark, root, store), F.lit(None), "text"),
+        lines(tail, container_tail(spark, root, store), F.col("container"), "line"),
+        chart(8, level_distribution(spark, root, store, LAST_HOUR_START), "level", "line_count"),
+        chart(9, top_containers(spark, root, store, LAST_HOUR_START), "container", "line_count"),
+    ]
+    return reduce(DataFrame.unionByName, panels)
+
+
+def error_signatures(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Faults that recur in the logs, apart from the numbers and ids in their lines."""
+    return L.error_signatures(panel_lines(spark, root, store))
+
+
+def compact_stored_logs(spark: SparkSession, root: str, table: str = "container_logs", location: str | None = None) -> DataFrame:
+    """Store the landed lines by day in a new table, tidy it, and return its lines.
+
+    Each line is left once, however often it was read, and each day in files of a good size.
+    """
+    location = location or work_dir(spark, "container-logs")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    log_store.store_lines(read_table(spark, root, "raw_logs"), table, location)
+    log_store.compact(spark, table, location)
+    return spark.table(table).select(*L.STORED_COLUMNS)

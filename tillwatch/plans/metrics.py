@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators import intake
 from tillwatch.operators import samples as S
 from tillwatch.operators import statsd
 from tillwatch.session import shared_dir
@@ -44,13 +45,14 @@ def map_statsd_metrics(spark: SparkSession, root: str) -> DataFrame:
     return mapped(spark, root).drop("signed")
 
 
-def line_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Malformed and unmapped line counts, from one pass over the lines."""
-    p = parsed(spark, root)
-    return p.agg(
-        F.count_if(F.col("malformed")).alias("malformed"),
-        F.count_if(~F.col("malformed") & ~statsd.is_mapped(F.col("name"))).alias("unmapped"),
-    )
+def exporter_intake_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed, unmapped, repeated and late lines of each exporter."""
+    return intake.audit(read_table(spark, root, "statsd_lines"))
+
+
+def task_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which tasks make a DAG slow or fail."""
+    return intake.task_health(mapped(spark, root))
 
 
 def counter_series(spark: SparkSession, root: str) -> DataFrame:

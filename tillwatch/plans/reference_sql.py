@@ -30,6 +30,9 @@ STATEMENTS: dict[str, str] = {
     "lineage_edges": "latest_completed_run_edges.sql",
     "enforce_source_constraints": "source_constraint_violations.sql",
     "heartbeat_gaps": "heartbeat_silences.sql",
+    "sales_restatements": "sales_day_restatements.sql",
+    "revenue_change_drivers": "weekly_revenue_changes.sql",
+    "run_slo_report": "monthly_run_service_levels.sql",
 }
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import retail
+from tillwatch.operators import profile, retail, revenue
 from tillwatch.session import work_dir
 from tillwatch.sources.sinks import materialize_table, materialize_view
 from tillwatch.sources.tables import read_table
@@ -59,3 +59,18 @@ def source_row_count(spark: SparkSession, root: str) -> DataFrame:
 
 def region_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
     return retail.region_revenue(read_table(spark, root, "pos_transactions"))
+
+
+def sales_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How late rows changed the revenue published for each sales day."""
+    return revenue.restatements(read_table(spark, root, "pos_transactions"))
+
+
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Why each region's weekly revenue changed: units, prices, or products that came and went."""
+    return revenue.change_drivers(staged(spark, root))
+
+
+def profile_source_columns(spark: SparkSession, root: str) -> DataFrame:
+    """A profile of every column of the source table, for the catalog."""
+    return profile.profile_columns(read_table(spark, root, "pos_transactions"))
