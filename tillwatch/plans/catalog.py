@@ -9,7 +9,7 @@ from tillwatch.operators import catalog as C
 from tillwatch.operators import data_age
 from tillwatch.operators import lineage as G
 from tillwatch.session import shared_dir, work_dir
-from tillwatch.sources.sinks import append_missing, materialize_table
+from tillwatch.sources.sinks import append_missing, materialize_table, written_without
 from tillwatch.sources.tables import read_table
 
 SEARCH_QUERY = "doanh thu region"
@@ -51,12 +51,12 @@ def parsed_events(spark: SparkSession, root: str) -> DataFrame:
     return G.parse_events(read_table(spark, root, "run_events"))
 
 
-def lineage_edges(spark: SparkSession, root: str) -> DataFrame:
-    return G.edges(parsed_events(spark, root))
+def lineage_edges(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Dataset edges of each job's latest completed run.
 
-
-def malformed_event_count(spark: SparkSession, root: str) -> DataFrame:
-    return parsed_events(spark, root).agg(F.count_if(~F.col("valid")).alias("malformed"))
+    Well-formed events are written once under ``location``, with the number of malformed ones beside them.
+    """
+    return G.edges(written_without(parsed_events(spark, root), "malformed", ~F.col("valid"), location or work_dir(spark, "events")))
 
 
 def lineage_closure(spark: SparkSession, root: str, direction: str = "downstream") -> DataFrame:

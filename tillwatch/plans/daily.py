@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import source_load
 from tillwatch.plans.quality import declared_tests, publish
-from tillwatch.plans.source_load import conform_pos_arrivals, new_rows
+from tillwatch.plans.source_load import new_rows, typed_arrivals
 from tillwatch.session import work_dir
 from tillwatch.sources.schemas import POS_COLUMNS
 from tillwatch.sources.sinks import materialize_table
@@ -44,7 +44,7 @@ def daily_load_to_marts(spark: SparkSession, root: str, location: str | None = N
     ``location``. The marts are written only if the staged rows pass their tests, and are tested in turn.
     """
     location = location or work_dir(spark, "daily")
-    source = loaded_source(read_table(spark, root, "pos_transactions"), conform_pos_arrivals(spark, root))
+    source = loaded_source(read_table(spark, root, "pos_transactions"), typed_arrivals(spark, root))
     source = materialize_table(source, "pos_source", f"{location}/pos_source", "Till sales after the last load, one row for each transaction id.")
     verdict = publish(source, declared_tests(spark, root), location)
     if verdict[0][1] != "pass":

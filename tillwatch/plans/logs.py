@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators import log_store
 from tillwatch.operators import logs as L
 from tillwatch.session import work_dir
-from tillwatch.sources.sinks import write_by_day
+from tillwatch.sources.sinks import write_by_day, write_counts, written_without
 from tillwatch.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -31,13 +31,18 @@ def collected(spark: SparkSession, root: str) -> DataFrame:
     return L.collect_lines(read_table(spark, root, "raw_logs"))
 
 
-def ingest_container_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Every collected line that survives the debug and age drops."""
-    return L.kept_lines(collected(spark, root))
+def ingest_container_logs(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Collect the landed lines, store those that survive the debug and age drops, and return them.
+
+    Under ``location``, ``lines`` holds them by day and ``drops`` the number of dropped lines by reason.
+    """
+    place = location or work_dir(spark, "logs")
+    write_counts(spark, store_container_logs(read_table(spark, root, "raw_logs"), f"{place}/lines"), f"{place}/drops")
+    return spark.read.parquet(f"{place}/lines").select(*L.STORED_COLUMNS)
 
 
 def panel_lines(spark: SparkSession, root: str, store: str | None) -> DataFrame:
-    return spark.read.parquet(store) if store else ingest_container_logs(spark, root)
+    return spark.read.parquet(store) if store else L.kept_lines(collected(spark, root))
 
 
 def store_container_logs(raw: DataFrame, path: str) -> dict[str, int]:
@@ -68,17 +73,18 @@ def detect_log_level(spark: SparkSession, root: str) -> DataFrame:
     return L.detect_level(L.parse_docker_json(read_table(spark, root, "raw_logs")))
 
 
-def drop_debug_logs(spark: SparkSession, root: str) -> DataFrame:
-    levels = detect_log_level(spark, root)
-    return levels.where(~L.is_debug(F.col("level")))
+def drop_debug_logs(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Levels of the lines that aren't debug lines, written with the number of those dropped."""
+    return written_without(detect_log_level(spark, root), L.DROP_REASON_DEBUG, L.is_debug(F.col("level")), location or work_dir(spark, "levels"))
 
 
-def reject_old_logs(spark: SparkSession, root: str) -> DataFrame:
+def reject_old_logs(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Times of the lines that weren't too old when they arrived, written with the number of those rejected."""
     raw = read_table(spark, root, "raw_logs")
     env = L.with_envelope(raw, ["seq"])
     ts = L.docker_json_columns(F.col("_env"), F.col("raw"), F.col("arrived_at"))["ts"]
-    parsed = env.select("seq", "arrived_at", ts.alias("ts"))
-    return parsed.where(~L.is_stale(F.col("ts"), F.col("arrived_at"))).select("seq", "ts", "arrived_at")
+    times = env.select("seq", ts.alias("ts"), "arrived_at")
+    return written_without(times, L.DROP_REASON_OLD, L.is_stale(F.col("ts"), F.col("arrived_at")), location or work_dir(spark, "times"))
 
 
 def select_logs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ Range queries default to the rule group's settings: 30 s evaluation ticks over
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators import intake
 from tillwatch.operators import samples as S
 from tillwatch.operators import statsd
-from tillwatch.session import shared_dir
+from tillwatch.session import shared_dir, work_dir
 from tillwatch.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -37,11 +38,20 @@ def mapped(spark: SparkSession, root: str) -> DataFrame:
     return statsd.map_metrics(parsed(spark, root))
 
 
-def parse_statsd_lines(spark: SparkSession, root: str) -> DataFrame:
+def count_lines(spark: SparkSession, root: str, location: str | None) -> None:
+    """Write each exporter's number of malformed and unmapped lines to ``line_counts`` under ``location``."""
+    intake.line_counts(parsed(spark, root)).write.mode("overwrite").parquet(f"{location or work_dir(spark, 'metrics')}/line_counts")
+
+
+def parse_statsd_lines(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Every line with its fields, malformed ones marked and, by exporter, counted."""
+    count_lines(spark, root, location)
     return parsed(spark, root)
 
 
-def map_statsd_metrics(spark: SparkSession, root: str) -> DataFrame:
+def map_statsd_metrics(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Well-formed lines under their mapped names; those that no rule takes are counted by exporter."""
+    count_lines(spark, root, location)
     return mapped(spark, root).drop("signed")
 
 
@@ -87,8 +97,23 @@ def samples(spark: SparkSession, root: str, only_metrics: Sequence[str] | None =
     return S.with_target_labels(S.dense_samples(changes, grid))
 
 
-def metrics_from_statsd(spark: SparkSession, root: str) -> DataFrame:
-    return samples(spark, root).select(*SAMPLE_COLUMNS)
+def new_sample_store(spark: SparkSession, location: str | None) -> str:
+    """The name for a table of samples, in a new database that keeps its files under ``location``."""
+    name = f"metrics_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{location or work_dir(spark, 'metrics')}/{name}'")
+    return f"{name}.samples"
+
+
+def metrics_from_statsd(spark: SparkSession, root: str, table: str | None = None, location: str | None = None, now: dt.datetime = EVAL_END) -> DataFrame:
+    """Store the samples of every scrape by day, remove what is too old at ``now``, and return the rest.
+
+    Samples are appended to ``table``, or to a new one. Lines that gave none are counted.
+    """
+    count_lines(spark, root, location)
+    table = table or new_sample_store(spark, location)
+    store_samples(samples(spark, root), table)
+    apply_retention(spark, table, now)
+    return spark.table(table).select(*SAMPLE_COLUMNS)
 
 
 def latest_samples(spark: SparkSession, root: str, only_metrics: Sequence[str] | None = None) -> DataFrame:
@@ -155,9 +180,6 @@ def apply_retention(spark: SparkSession, table: str, now: dt.datetime = RETENTIO
             keep_rows.select(*SAMPLE_COLUMNS, "day").write.mode("overwrite").insertInto(table)
 
 
-def expire_samples(df: DataFrame, now: dt.datetime = RETENTION_NOW, keep: dt.timedelta = RETENTION_KEEP) -> DataFrame:
-    return df.where(F.col("ts") >= F.lit(now - keep))
-
-
 def expire_old_samples(spark: SparkSession, root: str) -> DataFrame:
-    return expire_samples(metrics_from_statsd(spark, root))
+    """The stored samples once those that are too old have been deleted."""
+    return metrics_from_statsd(spark, root, now=RETENTION_NOW)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.session import work_dir
@@ -29,14 +30,19 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 def materialize_table(df: DataFrame, name: str, location: str, comment: str | None = None) -> DataFrame:
     """Rebuild a table in full under ``location`` and register it under ``name`` with a comment.
 
-    Each build goes to a folder of its own, and the name is only then pointed at it. A build that
-    fails leaves the previous table as it was; earlier builds stay until someone clears them.
+    Each build goes to a folder of its own, and the name is only then pointed at it, in one step
+    unless the columns changed. A build that fails leaves the previous table as it was; earlier
+    builds stay until someone clears them.
     """
     spark = df.sparkSession
     build = f"{location}/build-{uuid.uuid4().hex[:12]}"
     df.write.parquet(build)
-    spark.sql(f"DROP TABLE IF EXISTS {_check_name(name)}")
-    spark.catalog.createTable(name, path=build, source="parquet", schema=df.schema)
+    if (spark.catalog.tableExists(_check_name(name)) and spark.catalog.getTable(name).tableType == "EXTERNAL" and spark.table(name).dtypes == df.dtypes):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{build}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=build, source="parquet", schema=df.schema)
     if comment is not None:
         spark.sql(f"COMMENT ON TABLE {name} IS '{comment.replace(chr(39), chr(39) * 2)}'")
     return spark.table(name)
@@ -54,6 +60,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_counts(spark: SparkSession, counts: Mapping[str, int], path: str) -> None:
+    """Put down how many rows a job dropped or found bad, by reason."""
+    spark.createDataFrame([(reason, int(n)) for reason, n in counts.items()], "reason string, rows long").coalesce(1).write.mode("append").parquet(path)
+
+
+def written_without(df: DataFrame, reason: str, dropped: Column, path: str) -> DataFrame:
+    """The rows that aren't ``dropped``, from a new table in ``path``; ``counts`` beside it says how many were.
+
+    Rows are counted as they are written, so they are worked out once.
+    """
+    seen = Observation()
+    df.observe(seen, F.count_if(dropped).alias(reason)).where(~F.coalesce(dropped, F.lit(False))).write.parquet(f"{path}/rows")
+    write_counts(df.sparkSession, {reason: seen.get.get(reason) or 0}, f"{path}/counts")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/rows")
+
+
 def write_by_day(df: DataFrame, path: str, ts: str = "ts", mode: str = "append") -> None:
     """Store rows partitioned by the UTC day of ``ts`` (one folder per day, pruned on read)."""
     (df.withColumn("day", F.to_date(F.col(ts)))
