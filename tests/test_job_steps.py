@@ -68,13 +68,13 @@ def test_bad_lines_and_events_are_counted(spark, sf001):
 
 def test_expired_samples_are_deleted(spark, sf0001, tmp_path):
     every = metrics.metrics_from_statsd(spark, sf0001)
-    left = metrics.metrics_from_statsd(spark, sf0001, location=str(tmp_path), now=metrics.RETENTION_NOW)
+    left = metrics.keep_samples(spark, sf0001, location=str(tmp_path), now=metrics.RETENTION_NOW)
     cutoff = metrics.RETENTION_NOW - metrics.RETENTION_KEEP
     flat = lambda df: df.withColumn("labels", F.array_sort(F.map_entries("labels")))
     assert same(flat(left), flat(every.where(F.col("ts") >= F.lit(cutoff)))) and 0 < left.count() < every.count()
     stored = [str(p) for p in tmp_path.glob("metrics_*/samples/day=*/*.parquet")]
     assert spark.read.parquet(*stored).count() == left.count()
-    gone = metrics.metrics_from_statsd(spark, sf0001, location=str(tmp_path / "later"), now=metrics.RETENTION_NOW + dt.timedelta(days=3))
+    gone = metrics.keep_samples(spark, sf0001, location=str(tmp_path / "later"), now=metrics.RETENTION_NOW + dt.timedelta(days=3))
     assert gone.isEmpty() and not list((tmp_path / "later").glob("metrics_*/samples/day=*/*.parquet"))
 
 

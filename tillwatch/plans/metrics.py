@@ -104,14 +104,19 @@ def new_sample_store(spark: SparkSession, location: str | None) -> str:
     return f"{name}.samples"
 
 
-def metrics_from_statsd(spark: SparkSession, root: str, table: str | None = None, location: str | None = None, now: dt.datetime = EVAL_END) -> DataFrame:
+def metrics_from_statsd(spark: SparkSession, root: str) -> DataFrame:
+    """The samples of every scrape. ``keep_samples`` stores them."""
+    return samples(spark, root).select(*SAMPLE_COLUMNS)
+
+
+def keep_samples(spark: SparkSession, root: str, table: str | None = None, location: str | None = None, now: dt.datetime = EVAL_END) -> DataFrame:
     """Store the samples of every scrape by day, remove what is too old at ``now``, and return the rest.
 
     Samples are appended to ``table``, or to a new one. Lines that gave none are counted.
     """
     count_lines(spark, root, location)
     table = table or new_sample_store(spark, location)
-    store_samples(samples(spark, root), table)
+    store_samples(metrics_from_statsd(spark, root), table)
     apply_retention(spark, table, now)
     return spark.table(table).select(*SAMPLE_COLUMNS)
 
@@ -181,5 +186,5 @@ def apply_retention(spark: SparkSession, table: str, now: dt.datetime = RETENTIO
 
 
 def expire_old_samples(spark: SparkSession, root: str) -> DataFrame:
-    """The stored samples once those that are too old have been deleted."""
-    return metrics_from_statsd(spark, root, now=RETENTION_NOW)
+    """The samples that retention leaves; ``apply_retention`` deletes the others from a stored table."""
+    return metrics_from_statsd(spark, root).where(F.col("ts") >= F.lit(RETENTION_NOW - RETENTION_KEEP))
