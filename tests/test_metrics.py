@@ -124,3 +124,21 @@ def test_sparse_increase_matches_dense_samples(spark, sf0001):
         assert want is not None and abs(want - inc) < 1e-6 * max(1.0, abs(want))
         checked += 1
     assert checked > 0
+
+
+def test_lines_find_their_scrapes_across_gaps(spark):
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    scrapes = spark.createDataFrame([("e1", at(s)) for s in (5000, 5010, 20000)] + [("e2", at(0))], "exporter string, scrape_ts timestamp")
+    events = spark.createDataFrame([("e1", at(s)) for s in (0, 5000, 5001, 5011, 19999, 20001)] + [("e3", at(0))], "exporter string, ts timestamp")
+    found = S.assign_next_scrape(events, S.scrape_grid(scrapes)).orderBy("ts").collect()
+    assert [r["k"] for r in found] == [1, 1, 2, 3, 3]
+
+
+def _above_last_shuffle(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[: plan.index("Exchange")]
+
+
+def test_latest_samples_are_repeated_after_the_last_shuffle(spark, sf0001):
+    last = _above_last_shuffle(jobs.latest_sample_at_ticks(spark, sf0001))
+    assert "Generate inline" in last and "Window" not in last
