@@ -157,3 +157,8 @@ def test_rates_are_repeated_after_the_last_shuffle(spark, sf0001):
 def test_kept_samples_are_repeated_after_the_last_shuffle(spark, sf0001):
     last = _above_last_shuffle(jobs.expire_old_samples(spark, sf0001))
     assert "Generate inline" in last and "Window" not in last
+
+
+def test_samples_are_repeated_after_the_last_shuffle(spark, sf0001):
+    last = _above_last_shuffle(jobs.metrics_from_statsd(spark, sf0001))
+    assert "Generate inline" in last and "Window" not in last
