@@ -162,3 +162,7 @@ def test_kept_samples_are_repeated_after_the_last_shuffle(spark, sf0001):
 def test_samples_are_repeated_after_the_last_shuffle(spark, sf0001):
     last = _above_last_shuffle(jobs.metrics_from_statsd(spark, sf0001))
     assert "Generate inline" in last and "Window" not in last
+
+
+def test_samples_are_made_by_many_tasks_however_few_the_changes(spark, sf0001):
+    assert jobs.metrics_from_statsd(spark, sf0001).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
