@@ -40,3 +40,11 @@ def test_counts_outlive_restarts_and_late_lines_still_count(spark, land, tmp_pat
     assert sorted(r["line_count"] for r in buckets.collect()) == [1, 1, 2]
     rates = streams.rates_from_buckets(buckets, NOON, NOON).collect()
     assert {(r["range_seconds"], r["line_count"]) for r in rates} == {(300, 2), (3600, 2)}
+
+
+def test_files_that_have_landed_are_collected_together(spark, land, tmp_path):
+    for seq in range(3):
+        land(seq, [("INFO now", 0)])
+    query = streams.start_collector(spark, str(tmp_path / "landing"), str(tmp_path / "lines"), str(tmp_path / "lines-at"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [3]

@@ -29,9 +29,11 @@ STORED_SCHEMA = "seq bigint, ts timestamp, container string, project string, ser
                 "compose_project string, compose_service string, stream string, level string, line string, day date"
 BUCKET_S = 60
 RANGES_S = (300, 3600)
+#: Landed files that a micro-batch of the collector takes at most. Each is a task or more, so with few of them most cores would idle.
+FILES_AT_ONCE = 1000
 
 
-def collector_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
+def collector_stream(spark: SparkSession, landing: str, max_files: int = FILES_AT_ONCE) -> DataFrame:
     raw = spark.readStream.schema(RAW_LOGS).option("maxFilesPerTrigger", max_files).parquet(landing)
     return L.kept_lines(L.collect_lines(raw)).withColumn("day", F.to_date("ts"))
 
