@@ -24,6 +24,16 @@ def test_random_texts_encode_like_the_library(rank_file, reference):
         assert bpe.encode(text).tolist() == reference.encode_ordinary(text), text
 
 
+def test_frequent_chunks_outlast_rare_ones(rank_file, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "KEPT_CHUNKS", 20)
+    bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks(rank_file))
+    ids = bpe.encode("the milk").tolist()
+    for i in range(100):
+        bpe.encode(f"rare{i}")
+        assert " milk" in bpe and len(bpe) < 30
+    assert bpe.encode("the milk").tolist() == ids
+
+
 def test_round_trip_of_odd_rows(spark, docs_of, odd_rows, rank_file, reference):
     out = byte_bpe.decode(spark, byte_bpe.encode(spark, docs_of(odd_rows), rank_file, carried=("text",)), rank_file).collect()
     assert sorted(map(repr, ((r["doc_id"], r["text"]) for r in out))) == sorted(map(repr, odd_rows))

@@ -15,6 +15,7 @@ import base64
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from tillwatch.llm.rows import parts
 #: The split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries that a worker keeps of chunks and of token pairs before it starts afresh.
-KEPT_CHUNKS = 100_000
+#: Entries that a worker keeps of chunks (some 200 bytes each) before it drops half, and of token pairs before it starts afresh.
+KEPT_CHUNKS = 400_000
 KEPT_PAIRS = 300_000
 
 
@@ -62,7 +63,8 @@ class ByteBpe(dict):
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
         if len(self) > KEPT_CHUNKS:
-            self.clear()
+            for chunk in list(islice(self, KEPT_CHUNKS // 2, None)):  # frequent chunks turn up early, so the oldest half stays
+                del self[chunk]
         first, *rest = self.parts(text) if self.doubled(text) else text.split(" ")
         return np.frombuffer(self[first] + b"".join(map(self.__getitem__, map(" ".__add__, rest))), np.int32)
 
