@@ -113,6 +113,15 @@ def test_messages_list_firing_and_resolved_alerts(spark):
     assert len(found["X"]["actions"]) == 2
 
 
+def test_messages_leave_out_long_resolved_alerts_before_anything_is_sorted(spark):
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    eps = _episodes(spark, [("X", "critical", "old", 0, 100), ("X", "critical", "ended", 0, 700), ("X", "critical", "open", 50, None), ("Y", "warning", "old", 0, 100)])
+    instants = spark.createDataFrame([(n, s, at(900), at(600)) for n, s in (("X", "critical"), ("Y", "warning"))], "alertname string, severity string, at timestamp, since timestamp")
+    messages = A.render_at(eps, instants)
+    assert [(r["title"], r["text"].count("From: "), "old" in r["text"]) for r in messages.collect()] == [("[FIRING:1] X", 2, False)]
+    assert "Window" not in messages._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_outbox_takes_each_message_once_and_none_for_muted_or_short_alerts(spark, tmp_path):
     eps = _episodes(spark, [("X", "critical", "i1", 0, 7200), ("Short", "warning", "i2", 0, 30), ("Y", "warning", "i3", 0, None),
                             ("Muted", "critical", "i4", 0, 3600)])
