@@ -126,6 +126,15 @@ def test_sparse_increase_matches_dense_samples(spark, sf0001):
     assert checked > 0
 
 
+def test_few_metrics_need_few_rules(spark):
+    some = ["airflow_ti_failures", "airflow_dagrun_duration_failed_count"]
+    rules = statsd.rules_for(some)
+    assert len(rules) < len(statsd.MAPPINGS) and statsd.rules_for(None) == statsd.MAPPINGS
+    parsed = statsd.parse_lines(_lines(spark, ["airflow.ti.failures:1|c", "airflow.dagrun.duration.failed.etl:5|ms", "airflow.dag.ti.failures.duration:1|ms", "airflow.pool.open_slots.a:1|g"]))
+    read = lambda mapped: sorted((r["metric"], r["labels_key"], r["inc"]) for r in statsd.metric_events(mapped, some).collect())
+    assert read(statsd.map_metrics(parsed, rules)) == read(statsd.map_metrics(parsed)) and len(read(statsd.map_metrics(parsed, rules))) == 2
+
+
 def test_lines_find_their_scrapes_across_gaps(spark):
     at = lambda s: T0 + dt.timedelta(seconds=s)
     scrapes = spark.createDataFrame([("e1", at(s)) for s in (5000, 5010, 20000)] + [("e2", at(0))], "exporter string, scrape_ts timestamp")
