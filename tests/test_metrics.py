@@ -173,5 +173,39 @@ def test_samples_are_repeated_after_the_last_shuffle(spark, sf0001):
     assert "Generate inline" in last and "Window" not in last
 
 
+def _moves_by_series(spark, job, root):
+    """How often rows are shuffled by the series they belong to, where scrapes are too many to be broadcast."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    return sum("Exchange hashpartitioning" in line and "labels_key" in line for line in plan.splitlines())
+
+
+def test_increases_move_events_to_their_series_once(spark, sf0001):
+    assert _moves_by_series(spark, jobs.counter_increase, sf0001) == 1
+
+
+def test_ticks_know_the_scrapes_of_their_range(spark):
+    grid = spark.createDataFrame([("e1", T0 + dt.timedelta(seconds=s), k) for k, s in enumerate((30, 60, 200), 1)], "exporter string, scrape_ts timestamp, k int")
+    ticks = lambda closed: [(r["pos"], r["k_lo"], r["k_hi"]) for r in S.exporter_ticks(grid, 60, T0, T0 + dt.timedelta(seconds=300), 60, closed).orderBy("pos").collect()]
+    assert ticks(True) == [(0, 1, None), (1, 1, 2), (2, 2, 2), (3, 3, 2), (4, 3, 3), (5, None, 3)]
+    assert ticks(False) == [(0, 1, None), (1, 1, 2), (2, 3, 2), (3, 3, 2), (4, 3, 3), (5, None, 3)]
+
+
+def test_a_scrape_reads_events_of_several_chunks(spark):
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    grid = S.scrape_grid(spark.createDataFrame([("e1", at(s)) for s in (10, 1000, 1010)], "exporter string, scrape_ts timestamp"))
+    lines = [(1, 5, "airflow.ti.successes:1|c"), (2, 20, "airflow.ti.successes:2|c"), (3, 900, "airflow.ti.successes:4|c"), (4, 20, "airflow.pool.open_slots.a:7|g"), (5, 900, "airflow.pool.open_slots.a:-2|g"),
+             (6, 1005, "airflow.pool.open_slots.a:3|g")]
+    parsed = statsd.parse_lines(spark.createDataFrame([(n, "e1", at(s), line) for n, s, line in lines], "seq long, exporter string, ts timestamp, line string"))
+    events = statsd.metric_events(S.assign_next_scrape(statsd.map_metrics(parsed), grid), carried=("scrape_ts", "k", "chunk"))
+    found = {(r["metric"], r["k"]): r["state"] for r in S.series_changes(events).collect()}
+    assert found == {("airflow_ti_successes", 1): 1.0, ("airflow_ti_successes", 2): 7.0, ("airflow_pool_open_slots", 2): 5.0, ("airflow_pool_open_slots", 3): 3.0}
+
+
 def test_samples_are_made_by_many_tasks_however_few_the_changes(spark, sf0001):
     assert jobs.metrics_from_statsd(spark, sf0001).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
