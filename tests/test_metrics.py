@@ -197,6 +197,10 @@ def test_kept_samples_move_events_to_their_series_once(spark, sf0001):
     assert _moves_by_series(spark, jobs.expire_old_samples, sf0001) == 1
 
 
+def test_samples_move_events_to_their_series_once(spark, sf0001):
+    assert _moves_by_series(spark, jobs.metrics_from_statsd, sf0001) == 1
+
+
 def test_ticks_know_the_scrapes_of_their_range(spark):
     grid = spark.createDataFrame([("e1", T0 + dt.timedelta(seconds=s), k) for k, s in enumerate((30, 60, 200), 1)], "exporter string, scrape_ts timestamp, k int")
     ticks = lambda closed: [(r["pos"], r["k_lo"], r["k_hi"]) for r in S.exporter_ticks(grid, 60, T0, T0 + dt.timedelta(seconds=300), 60, closed).orderBy("pos").collect()]
